@@ -20,8 +20,10 @@ MIN_FIELDS = 10
 # English month abbreviations, in calendar order, as written in the log time.
 LOG_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# '[' then dd/Mon/yyyy:HH:mm:ss, nothing before or after.
-LOG_TIME_PATTERN = r"\A\[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# '[' then dd/Mon/yyyy:HH:mm:ss with an English month abbreviation, nothing before or after.
+LOG_TIME_PATTERN = (
+    r"\A\[[0-9]{2}/(" + "|".join(LOG_MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+)
 
 # Response bytes: '-' (no body) or ASCII digits.
 LOG_BYTES_PATTERN = r"\A(-|[0-9]+)\z"
@@ -40,21 +42,18 @@ def log_field(fields: Column, index: int) -> Column:
 def log_wall_time(field: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of a '[dd/Mon/yyyy:HH:mm:ss' field, null unless it is a real time.
 
-    The zone that follows in the next field is ignored on purpose: reports group
-    by the time the edge server wrote, whatever the session time zone.
+    Once the field matches the strict pattern every part sits at a fixed
+    position, so the parts are plain substrings. The zone that follows in the
+    next field is ignored on purpose: reports group by the time the edge server
+    wrote, whatever the session time zone.
     """
-    parts = F.split(F.substring(field, 2, 20), "[/:]", -1)
-    month = F.array_position(F.array(*[F.lit(m) for m in LOG_MONTHS]), parts[1]).cast("int")
-    second = parts[5].try_cast("int")
-    stamp = F.try_make_timestamp_ntz(
-        parts[2].try_cast("int"),
-        month,
-        parts[0].try_cast("int"),
-        parts[3].try_cast("int"),
-        parts[4].try_cast("int"),
-        second,
-    )
-    return F.when(field.rlike(LOG_TIME_PATTERN) & (month > 0) & (second <= 59), stamp)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(field, start, length).cast("int")
+
+    month = F.array_position(F.array(*[F.lit(m) for m in LOG_MONTHS]), F.substring(field, 5, 3)).cast("int")
+    stamp = F.try_make_timestamp_ntz(part(9, 4), month, part(2, 2), part(14, 2), part(17, 2), part(20, 2))
+    return F.when(field.rlike(LOG_TIME_PATTERN), stamp)
 
 
 def log_bytes_ok(field: Column) -> Column:

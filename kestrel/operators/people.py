@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.rows import rows_where
+
 PEOPLE_COLUMNS = ["id", "name", "age"]
 
 
@@ -51,8 +53,8 @@ def parse_people_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def valid_people(classified: DataFrame) -> DataFrame:
-    """Well-formed people rows as ``id, name, age``."""
-    return classified.filter(F.col("status") == F.lit("valid")).select(*PEOPLE_COLUMNS)
+    """Well-formed people rows as ``id, name, age`` (selected so each line is parsed once)."""
+    return rows_where(classified, F.col("status") == F.lit("valid"), PEOPLE_COLUMNS)
 
 
 def malformed_people(classified: DataFrame) -> DataFrame:

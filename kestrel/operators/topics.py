@@ -13,6 +13,7 @@ from kestrel.functions.messages import relay_message, utf8_text
 from kestrel.functions.time import epoch_millis_wall_time, hour_of_day
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.people import json_object
+from kestrel.operators.rows import rows_where
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -154,7 +155,7 @@ def messages_per_hour(records: DataFrame, topic: str, zone: str = "UTC") -> Data
     v = json_object(F.col("text"))
     ts_field = F.try_variant_get(v, "$.ts", "variant")
     millis = F.when(F.schema_of_variant(ts_field) == F.lit("BIGINT"), F.try_variant_get(v, "$.ts", "bigint"))
-    stamped = values.select(millis.alias("millis")).filter(F.col("millis").isNotNull())
+    stamped = rows_where(values.select(millis.alias("millis")), F.col("millis").isNotNull(), ["millis"])
     return stamped.groupBy(hour_of_day(epoch_millis_wall_time(F.col("millis"), zone)).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.time import day_hour_key, hour_of_day
+from kestrel.operators.rows import rows_where
 from kestrel.functions.weblog import (
     BYTES_FIELD,
     IP_FIELD,
@@ -70,8 +71,11 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str
 
 
 def valid_log(classified: DataFrame) -> DataFrame:
-    """The valid rows of ``parse_access_log`` as ``log_file, ip, ts, url, bytes``."""
-    return classified.filter(F.col("valid")).select(*PARSED_COLUMNS)
+    """The valid rows of ``parse_access_log`` as ``log_file, ip, ts, url, bytes``.
+
+    Selected with ``rows_where`` so that each line is split only once.
+    """
+    return rows_where(classified, F.col("valid"), PARSED_COLUMNS)
 
 
 def rejected_log(classified: DataFrame) -> DataFrame:
