@@ -99,3 +99,18 @@ TOKEN_VALIDATION_SUMMARY_SQL = (
        CAST(COALESCE(SUM(CAST(number AS DECIMAL(38, 0))), 0) AS DECIMAL(38, 0)) AS total
 FROM checked"""
 )
+
+WORD_COUNT_PER_INTERVAL_SQL = """
+WITH token_lists AS (
+    SELECT received_at,
+           CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+    FROM word_lines
+),
+tokens AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 5000000) AS BIGINT) * 5000000) AS batch_start,
+           unnest(parts) AS word
+    FROM token_lists
+)
+SELECT batch_start, word, COUNT(*) AS word_count FROM tokens GROUP BY batch_start, word
+"""
