@@ -24,8 +24,16 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once. On a stream this keeps the seen record ids in the query's state store."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each record once.
+
+    On a stream the seen record ids are kept in the query's state store. On a
+    table, where repeated deliveries of a record are identical rows, whole rows
+    are de-duplicated: a hash aggregate on all columns, which avoids the sort
+    that keeping the first value per id would need for binary columns.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -151,11 +159,15 @@ def messages_per_hour(records: DataFrame, topic: str, zone: str = "UTC") -> Data
 
     Records whose value is not a JSON object with an integer ``ts`` count nowhere.
     """
-    values = distinct_records(of_topic(records, topic)).select(utf8_text(F.col("value")).alias("text"))
+    texts = of_topic(records, topic).select("partition", "offset", utf8_text(F.col("value")).alias("text"))
     v = json_object(F.col("text"))
     ts_field = F.try_variant_get(v, "$.ts", "variant")
     millis = F.when(F.schema_of_variant(ts_field) == F.lit("BIGINT"), F.try_variant_get(v, "$.ts", "bigint"))
-    stamped = rows_where(values.select(millis.alias("millis")), F.col("millis").isNotNull(), ["millis"])
+    # Copies of a record carry the same value, so de-duplicating the small
+    # (partition, offset, millis) rows counts each record once without
+    # shuffling message bodies.
+    parsed = texts.select("partition", "offset", millis.alias("millis"))
+    stamped = rows_where(parsed, F.col("millis").isNotNull(), ["partition", "offset", "millis"]).distinct()
     return stamped.groupBy(hour_of_day(epoch_millis_wall_time(F.col("millis"), zone)).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )

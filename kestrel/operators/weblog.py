@@ -70,12 +70,13 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str
     )
 
 
-def valid_log(classified: DataFrame) -> DataFrame:
-    """The valid rows of ``parse_access_log`` as ``log_file, ip, ts, url, bytes``.
+def valid_log(classified: DataFrame, columns: tuple[str, ...] = tuple(PARSED_COLUMNS)) -> DataFrame:
+    """The valid rows of ``parse_access_log``, by default as ``log_file, ip, ts, url, bytes``.
 
-    Selected with ``rows_where`` so that each line is split only once.
+    Selected with ``rows_where`` so that each line is split only once. Naming only
+    the ``columns`` a report needs lets the scan skip the rest.
     """
-    return rows_where(classified, F.col("valid"), PARSED_COLUMNS)
+    return rows_where(classified, F.col("valid"), list(columns))
 
 
 def rejected_log(classified: DataFrame) -> DataFrame:

@@ -13,11 +13,10 @@ from kestrel.operators import weblog
 from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
-PARSED_LOG_SCHEMA = "log_file string, ip string, ts timestamp_ntz, url string, bytes bigint"
 
-
-def _valid_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.valid_log(weblog.parse_access_log(read_table(spark, tables_dir, "cdn_log")))
+def _valid_log(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    classified = weblog.parse_access_log(read_table(spark, tables_dir, "cdn_log"))
+    return weblog.valid_log(classified, columns or tuple(weblog.PARSED_COLUMNS))
 
 
 def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,55 +38,55 @@ def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def cdn_requests_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.requests_per_ip(_valid_log(spark, tables_dir))
+    return weblog.requests_per_ip(_valid_log(spark, tables_dir, "ip"))
 
 
 def cdn_top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.top_ips(_valid_log(spark, tables_dir), 10)
+    return weblog.top_ips(_valid_log(spark, tables_dir, "ip"), 10)
 
 
 def cdn_top_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.top_ips_approx(_valid_log(spark, tables_dir), 10)
+    return weblog.top_ips_approx(_valid_log(spark, tables_dir, "ip"), 10)
 
 
 def cdn_video_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.video_unique_ips(_valid_log(spark, tables_dir))
+    return weblog.video_unique_ips(_valid_log(spark, tables_dir, "url", "ip"))
 
 
 def cdn_video_unique_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.video_unique_ips_approx(_valid_log(spark, tables_dir))
+    return weblog.video_unique_ips_approx(_valid_log(spark, tables_dir, "url", "ip"))
 
 
 def cdn_top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.top_videos(_valid_log(spark, tables_dir), 10)
+    return weblog.top_videos(_valid_log(spark, tables_dir, "url", "ip"), 10)
 
 
 def cdn_video_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.video_count(_valid_log(spark, tables_dir))
+    return weblog.video_count(_valid_log(spark, tables_dir, "url"))
 
 
 def cdn_video_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.video_visitors(_valid_log(spark, tables_dir))
+    return weblog.video_visitors(_valid_log(spark, tables_dir, "url", "ip"))
 
 
 def cdn_video_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.video_bytes(_valid_log(spark, tables_dir))
+    return weblog.video_bytes(_valid_log(spark, tables_dir, "url", "bytes"))
 
 
 def cdn_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.hourly_traffic(_valid_log(spark, tables_dir))
+    return weblog.hourly_traffic(_valid_log(spark, tables_dir, "ts", "bytes"))
 
 
 def cdn_day_hour_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.day_hour_traffic(_valid_log(spark, tables_dir))
+    return weblog.day_hour_traffic(_valid_log(spark, tables_dir, "ts", "bytes"))
 
 
 def cdn_hourly_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.hourly_unique_ips(_valid_log(spark, tables_dir))
+    return weblog.hourly_unique_ips(_valid_log(spark, tables_dir, "ts", "ip"))
 
 
 def cdn_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblog.late_lines(_valid_log(spark, tables_dir))
+    return weblog.late_lines(_valid_log(spark, tables_dir, "log_file", "ts"))
 
 
 # ---------------------------------------------------------------------------
