@@ -84,6 +84,13 @@ def rejected_log(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("valid")).select("log_file", F.col("raw").alias("value"), "reason")
 
 
+def reject_summary(classified: DataFrame) -> DataFrame:
+    """Rejected lines per log file and reason, with one example line of each."""
+    return rejected_log(classified).groupBy("log_file", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("value").alias("example")
+    )
+
+
 def requests_per_ip(log: DataFrame) -> DataFrame:
     """Requests per client IP (exact text)."""
     return log.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))

@@ -14,7 +14,10 @@ from kestrel.operators.joins import DEFAULT_BROADCAST_ROWS
 from kestrel.operators.sql import register_views, sql_query
 from kestrel.session import run_dir
 from kestrel.sources.delimited import (
+    CALENDAR_FIELDS,
+    ORDER_HEADER_FIELDS,
     ORDER_LINE_FIELDS,
+    Field,
     accepted_rows,
     delimited_scan,
     rejected_lines,
@@ -109,20 +112,48 @@ def duplicate_calendar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.duplicate_calendar_dates(read_table(spark, tables_dir, "stock_dates"))
 
 
-def order_line_text_ingest(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load headerless comma-separated order-line files into the typed line table.
+def delimited_text_ingest(
+    spark: SparkSession, text_dir: str, fields: tuple[Field, ...], out_dir: str | None = None, label: str = "text_ingest"
+) -> DataFrame:
+    """Load headerless comma-separated files into a typed table, setting rejected lines aside.
 
-    Rejected lines go to ``<out>/rejected`` with their raw text and a reason; the
-    typed rows are written to ``<out>/lines`` and returned as read back.
+    One scan classifies every line; rejected lines go to ``<out>/rejected`` with
+    their raw text and a reason, typed rows to ``<out>/rows``, which is returned
+    as read back.
     """
-    out = out_dir or run_dir(spark, "order_line_text_ingest")
-    classified = delimited_scan(spark, text_dir, ORDER_LINE_FIELDS).persist()
+    out = out_dir or run_dir(spark, label)
+    classified = delimited_scan(spark, text_dir, fields).persist()
     try:
         rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
-        accepted_rows(classified, ORDER_LINE_FIELDS).write.mode("overwrite").parquet(f"{out}/lines")
+        accepted_rows(classified, fields).write.mode("overwrite").parquet(f"{out}/rows")
     finally:
         classified.unpersist()
-    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{out}/lines")
+    return spark.read.parquet(f"{out}/rows")
+
+
+def order_line_text_ingest(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load order-line text files (6 fields) into the typed line table."""
+    rows = delimited_text_ingest(spark, text_dir, ORDER_LINE_FIELDS, out_dir, "order_line_text_ingest")
+    return rows.select([rows[f.name].cast(t.dataType) for f, t in zip(ORDER_LINE_FIELDS, ORDER_LINE_SCHEMA.fields)])
+
+
+def calendar_text_ingest(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load calendar text files (10 fields, all integers but ``dateid``) into the typed calendar."""
+    return delimited_text_ingest(spark, text_dir, CALENDAR_FIELDS, out_dir, "calendar_text_ingest")
+
+
+def annual_sales_from_text(
+    spark: SparkSession, headers_dir: str, lines_dir: str, calendar_dir: str, scale: int = sales.MONEY_SCALE
+) -> DataFrame:
+    """The yearly report computed straight from headerless header, line and calendar text files.
+
+    Each file set goes through the same delimited reader; lines that do not
+    parse are left out of the report.
+    """
+    headers = accepted_rows(delimited_scan(spark, headers_dir, ORDER_HEADER_FIELDS), ORDER_HEADER_FIELDS)
+    lines = accepted_rows(delimited_scan(spark, lines_dir, ORDER_LINE_FIELDS), ORDER_LINE_FIELDS)
+    calendar = accepted_rows(delimited_scan(spark, calendar_dir, CALENDAR_FIELDS), CALENDAR_FIELDS)
+    return sales.annual_sales(headers, lines, calendar, scale)
 
 
 # ---------------------------------------------------------------------------
@@ -232,3 +263,14 @@ SELECT ordernumber, rownum, itemid, number, price, amount
 FROM stock_details
 WHERE rownum IS NOT NULL AND number IS NOT NULL AND price IS NOT NULL AND amount IS NOT NULL
 """
+
+CALENDAR_TEXT_INGEST_SQL = """
+SELECT dateid, years, theyear, month, day, weekday, week, quarter, period, halfmonth FROM stock_dates
+"""
+
+# The yearly report over the rows the text loader accepts (lines with every numeric field present).
+ANNUAL_SALES_FROM_TEXT_SQL = ANNUAL_SALES_SQL.replace(
+    "JOIN stock_details b ON",
+    "JOIN (SELECT * FROM stock_details WHERE rownum IS NOT NULL AND number IS NOT NULL"
+    " AND price IS NOT NULL AND amount IS NOT NULL) b ON",
+)

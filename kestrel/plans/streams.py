@@ -91,3 +91,7 @@ def annual_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     report = report_table(spark, f"{out}/report", "theyear int, order_count bigint, total_amount double")
     return report.orderBy(F.col("theyear"))
+
+
+# Reference SQL: an ingest keeps every input row, repeats included, values unchanged.
+STREAM_LINE_INGEST_SQL = "SELECT line_id, received_at, value FROM word_lines"

@@ -37,6 +37,11 @@ def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(out).filter(F.col("status") == F.lit("valid")).select(*weblog.PARSED_COLUMNS)
 
 
+def cdn_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected access-log lines per log file and reason (the quarantine's summary)."""
+    return weblog.reject_summary(weblog.parse_access_log(read_table(spark, tables_dir, "cdn_log")))
+
+
 def cdn_requests_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.requests_per_ip(_valid_log(spark, tables_dir, "ip"))
 

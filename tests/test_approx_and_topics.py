@@ -130,3 +130,11 @@ def test_people_schema_lists_the_fields(spark):
     fields = {r.name: r for r in people.people_schema(spark, data_dir("sf0.001")).collect()}
     assert {"id", "name", "age"} <= fields.keys()
     assert fields["age"].nullable
+
+
+def test_parsed_and_rejected_log_lines_add_up(spark):
+    tables = data_dir("odd")
+    total = pq.read_metadata(f"{tables}/cdn_log.parquet").num_rows
+    valid = weblog.cdn_log_parse(spark, tables).count()
+    rejected = sum(r.lines for r in weblog.cdn_parse_rejects(spark, tables).collect())
+    assert valid + rejected == total

@@ -42,7 +42,7 @@ CASES = [
     (text.sum_valid_integers, text.SUM_VALID_INTEGERS_SQL),
     (text.rejected_tokens, text.REJECTED_TOKENS_SQL),
     (text.token_validation_summary, text.TOKEN_VALIDATION_SUMMARY_SQL),
-    (streams.stream_line_ingest, "SELECT line_id, received_at, value FROM word_lines"),
+    (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
     (streams.stream_word_count_per_batch, text.WORD_COUNT_PER_INTERVAL_SQL),
     (people.people_json_scan, people.PEOPLE_JSON_SCAN_SQL),
     (people.people_age_filter, people.PEOPLE_AGE_FILTER_SQL),
