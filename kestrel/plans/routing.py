@@ -7,6 +7,7 @@ The ``*_SQL`` constants state in portable SQL what each job returns over the raw
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import routing
 from kestrel.session import run_dir
@@ -20,18 +21,17 @@ def route_orders_by_key_suffix(
 ) -> DataFrame:
     """Route order headers into ``n`` buckets by the last digit of the order number.
 
-    Accepted rows are written as one folder per bucket under ``<out>/buckets``;
-    rejected rows (no trailing digit) go to ``<out>/rejected``. The accepted rows
-    are returned as read back, with their bucket.
+    One pass writes accepted rows as one folder per bucket under
+    ``<out>/status=accepted/bucket=<b>`` and rejected rows (no trailing digit)
+    under ``<out>/status=rejected``. Each task writes its own rows straight into
+    the folders, so nothing is shuffled or cached. The accepted rows are returned
+    as read back, with their bucket.
     """
     out = out_dir or run_dir(spark, "route_orders_by_key_suffix")
-    routed = routing.route_by_key_suffix(read_table(spark, tables_dir, "stock_orders"), n).persist()
-    try:
-        routing.write_buckets(routing.accepted_routes(routed), f"{out}/buckets")
-        routing.rejected_routes(routed).write.mode("overwrite").parquet(f"{out}/rejected")
-    finally:
-        routed.unpersist()
-    return spark.read.schema(ROUTED_SCHEMA).parquet(f"{out}/buckets")
+    routed = routing.route_by_key_suffix(read_table(spark, tables_dir, "stock_orders"), n)
+    status = F.when(F.col("bucket").isNotNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    routed.withColumn("status", status).write.mode("overwrite").partitionBy("status", "bucket").parquet(out)
+    return spark.read.schema(ROUTED_SCHEMA).parquet(f"{out}/status=accepted")
 
 
 def bucket_profile(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ independent checks of the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import sales
 from kestrel.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -20,7 +21,6 @@ from kestrel.sources.delimited import (
     Field,
     accepted_rows,
     delimited_scan,
-    rejected_lines,
 )
 from kestrel.sources.tables import ORDER_LINE_SCHEMA, read_table
 
@@ -117,18 +117,16 @@ def delimited_text_ingest(
 ) -> DataFrame:
     """Load headerless comma-separated files into a typed table, setting rejected lines aside.
 
-    One scan classifies every line; rejected lines go to ``<out>/rejected`` with
-    their raw text and a reason, typed rows to ``<out>/rows``, which is returned
-    as read back.
+    One scan writes both outputs as folders of one table: typed rows under
+    ``status=valid`` and rejected lines, with their raw text and a reason, under
+    ``status=rejected``. The typed rows are returned as read back.
     """
     out = out_dir or run_dir(spark, label)
-    classified = delimited_scan(spark, text_dir, fields).persist()
-    try:
-        rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
-        accepted_rows(classified, fields).write.mode("overwrite").parquet(f"{out}/rows")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out}/rows")
+    classified = delimited_scan(spark, text_dir, fields)
+    status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected"))
+    table = classified.select(*[f.name for f in fields], "reason", "raw", status.alias("status"))
+    table.write.mode("overwrite").partitionBy("status").parquet(out)
+    return accepted_rows(spark.read.parquet(out).withColumn("valid", F.col("status") == F.lit("valid")), fields)
 
 
 def order_line_text_ingest(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
