@@ -20,6 +20,7 @@ default 0.5).
 
 from __future__ import annotations
 
+import codecs
 import fnmatch
 import time
 from collections.abc import Callable, Iterator
@@ -63,16 +64,23 @@ def _with_reconnect(produce: Callable[[], Iterator], retries: int, delay: float)
             time.sleep(delay * (2 ** (attempt - 1)))
 
 
-def _text_lines(path: str) -> Iterator[tuple[str]]:
+def _text_lines(path: str, block_size: int = 1 << 20) -> Iterator[tuple[str]]:
+    """Lines of a UTF-8 file (invalid bytes as U+FFFD), read in blocks so memory stays bounded."""
     filesystem, local = _filesystem(path)
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    pending = ""
     with filesystem.open_input_stream(local) as stream:
-        data = stream.read()
-    text = data.decode("utf-8", errors="replace")
-    pieces = text.split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    for piece in pieces:
-        yield (piece[:-1] if piece.endswith("\r") else piece,)
+        while True:
+            block = stream.read(block_size)
+            final = not block
+            pending += decoder.decode(block, final=final)
+            *complete, pending = pending.split("\n")
+            for line in complete:
+                yield (line[:-1] if line.endswith("\r") else line,)
+            if final:
+                break
+    if pending:
+        yield (pending[:-1] if pending.endswith("\r") else pending,)
 
 
 def _parquet_lines(path: str, row_group: int, column: str) -> Iterator:
