@@ -39,14 +39,14 @@ def place_by_bucket(accepted: DataFrame, n: int) -> DataFrame:
     return accepted.repartitionById(n, F.col("bucket"))
 
 
-def write_buckets(accepted: DataFrame, path: str) -> None:
-    """Write accepted rows as one ``bucket=<b>`` folder per bucket, replacing earlier output.
+def write_buckets(accepted: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write accepted rows as one ``bucket=<b>`` folder per bucket under a new ``path``.
 
     Each task writes its own rows straight into the bucket folders, so no shuffle
     happens and a bucket holding a third of all rows is still written by every
     task in parallel.
     """
-    accepted.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    accepted.write.mode(mode).partitionBy("bucket").parquet(path)
 
 
 def bucket_profile(spark: SparkSession, accepted: DataFrame, n: int, key: str = "ordernumber") -> DataFrame:

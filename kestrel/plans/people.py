@@ -28,7 +28,7 @@ def people_json_scan(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or run_dir(spark, "people_json_scan")
     classified = _classified(spark, tables_dir).filter(F.col("status") != F.lit("blank"))
-    classified.write.mode("overwrite").partitionBy("status").parquet(out)
+    classified.write.partitionBy("status").parquet(out)
     return (
         spark.read.schema(PEOPLE_SCHEMA + ", raw string, status string")
         .parquet(out)
@@ -51,11 +51,17 @@ def people_age_filter(spark: SparkSession, tables_dir: str, bound: int = 20) ->
     return people.age_filter_sql(spark, people.valid_people(_classified(spark, tables_dir)), bound)
 
 
-def people_json_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, bound: int = 20) -> DataFrame:
-    """Write the people older than ``bound`` as JSON lines (null fields left out) and read them back."""
+def people_json_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, bound: int = 20, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write the people older than ``bound`` as JSON lines (null fields left out) and read them back.
+
+    Each export goes to a new folder unless ``out_dir`` is given; an existing
+    ``out_dir`` is replaced only when the caller asks for ``mode="overwrite"``.
+    """
     out = out_dir or run_dir(spark, "people_json_export")
     selected = people.age_filter(people.valid_people(_classified(spark, tables_dir)), bound)
-    selected.write.mode("overwrite").json(out)
+    selected.write.mode(mode).json(out)
     return spark.read.schema(PEOPLE_SCHEMA).json(out)
 
 

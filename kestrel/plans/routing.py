@@ -30,7 +30,7 @@ def route_orders_by_key_suffix(
     out = out_dir or run_dir(spark, "route_orders_by_key_suffix")
     routed = routing.route_by_key_suffix(read_table(spark, tables_dir, "stock_orders"), n)
     status = F.when(F.col("bucket").isNotNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    routed.withColumn("status", status).write.mode("overwrite").partitionBy("status", "bucket").parquet(out)
+    routed.withColumn("status", status).write.partitionBy("status", "bucket").parquet(out)
     return spark.read.schema(ROUTED_SCHEMA).parquet(f"{out}/status=accepted")
 
 

@@ -91,7 +91,7 @@ def yearly_best_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dated_sales_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the denormalized sales fact table as Parquet and return it as read back."""
     out = out_dir or run_dir(spark, "dated_sales_lines")
-    sales.dated_sales_lines(*_inputs(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    sales.dated_sales_lines(*_inputs(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -125,7 +125,7 @@ def delimited_text_ingest(
     classified = delimited_scan(spark, text_dir, fields)
     status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected"))
     table = classified.select(*[f.name for f in fields], "reason", "raw", status.alias("status"))
-    table.write.mode("overwrite").partitionBy("status").parquet(out)
+    table.write.partitionBy("status").parquet(out)
     return accepted_rows(spark.read.parquet(out).withColumn("valid", F.col("status") == F.lit("valid")), fields)
 
 

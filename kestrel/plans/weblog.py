@@ -33,7 +33,7 @@ def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         "raw",
         F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    table.write.mode("overwrite").partitionBy("status").parquet(out)
+    table.write.partitionBy("status").parquet(out)
     return spark.read.parquet(out).filter(F.col("status") == F.lit("valid")).select(*weblog.PARSED_COLUMNS)
 
 

@@ -28,8 +28,9 @@ def start_hourly_traffic(
     Each micro-batch parses its lines once, writes its rejected lines to the
     quarantine and its own hourly subtotals (at most 24 rows) to
     ``partials_dir/batch_id=<id>``, both replacing a replayed batch's rows; then
-    the report is rebuilt from the small subtotals. No line is dropped for
-    arriving late, since a line only ever adds to its own hour.
+    the report is rebuilt from the small subtotals and written as the version of
+    that batch, ``report_dir/batch_id=<id>``. No line is dropped for arriving
+    late, since a line only ever adds to its own hour.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +46,7 @@ def start_hourly_traffic(
             .groupBy("hour")
             .agg(F.sum("total_bytes").cast("bigint").alias("total_bytes"), F.sum("requests").cast("bigint").alias("requests"))
         )
-        report.coalesce(1).write.mode("overwrite").parquet(report_dir)
+        write_batch(report.coalesce(1), report_dir, batch_id)
 
     writer = log_lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, available_now, interval).start(), available_now)
@@ -68,8 +69,8 @@ def start_annual_sales(
     up per year; an order counts toward its year the first time it is seen,
     which a streaming de-duplication on (theyear, ordernumber) decides from the
     query's state store. Both feed one per-year aggregation, so each batch costs
-    work in proportion to its own lines, and the whole report (one row per
-    year) replaces the output table after every batch.
+    work in proportion to its own lines, and after every batch the whole report
+    (one row per year) is written as that batch's version, ``report_dir/batch_id=<id>``.
     """
     dated = join_calendar(headers.select("ordernumber", "dateid"), calendar.select("dateid", "theyear"))
     joined = lines.select("ordernumber", "amount").join(dated.select("ordernumber", "theyear"), "ordernumber")
@@ -88,7 +89,7 @@ def start_annual_sales(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(report_dir)
+        write_batch(batch.coalesce(1), report_dir, batch_id)
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -99,8 +100,11 @@ def start_annual_sales(
 
 
 def report_table(spark: SparkSession, report_dir: str, schema: str) -> DataFrame:
-    """The latest report written by a streaming report job (empty before its first batch)."""
+    """The newest version of a report written by a streaming report job (empty before its first batch)."""
     try:
-        return spark.read.schema(schema).parquet(report_dir)
+        versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(report_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    newest = versions.agg(F.max("batch_id").alias("batch_id"))
+    columns = [c.split()[0] for c in schema.split(",")]
+    return versions.join(newest, "batch_id", "inner").select(*columns)
