@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators import inspect
+from kestrel.operators.filters import filter_threshold
 from kestrel.operators.rows import rows_where
 
 PEOPLE_COLUMNS = ["id", "name", "age"]
@@ -64,7 +66,7 @@ def malformed_people(classified: DataFrame) -> DataFrame:
 
 def age_filter(people: DataFrame, bound: int = 20) -> DataFrame:
     """People with ``age > bound`` as a column expression; a null age drops out."""
-    return people.filter(F.col("age") > F.lit(bound)).select(*PEOPLE_COLUMNS)
+    return filter_threshold(people, "age", bound).select(*PEOPLE_COLUMNS)
 
 
 # The same filter as SQL over a named view of the parsed people.
@@ -79,15 +81,7 @@ def age_filter_sql(spark: SparkSession, people: DataFrame, bound: int = 20, view
 
 def preview(people: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` people by id, then name, then age, each ascending with nulls last."""
-    return people.orderBy(
-        F.asc_nulls_last("id"), F.asc_nulls_last("name"), F.asc_nulls_last("age")
-    ).limit(n)
-
-
-def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Column name, type and nullability of a DataFrame's schema (driver metadata only)."""
-    rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
-    return spark.createDataFrame(rows, "name string, type string, nullable boolean")
+    return inspect.preview(people, ["id", "name", "age"], n)
 
 
 def infer_json_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -123,7 +117,6 @@ __all__ = [
     "AGE_FILTER_SQL",
     "age_filter",
     "age_filter_sql",
-    "describe_schema",
     "infer_json_fields",
     "json_object",
     "malformed_people",

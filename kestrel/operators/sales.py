@@ -169,13 +169,25 @@ def yearly_best_item(headers: DataFrame, lines: DataFrame, calendar: DataFrame,
 
 
 def orders_without_calendar_date(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct (ordernumber, dateid) headers whose date text has no calendar row, with their line count."""
+    """Distinct (ordernumber, dateid) headers whose date text has no calendar row, with their line count.
+
+    Only the lines of those orders are counted: the lines are first semi-joined
+    to the (usually few) missing order numbers, broadcast when their count is
+    checked small, so the full line table is filtered map-side instead of being
+    aggregated whole.
+    """
     missing = (
         headers.select("ordernumber", "dateid")
         .join(broadcast_if_small(calendar.select("dateid")), "dateid", "left_anti")
         .distinct()
     )
-    line_rows = lines.groupBy("ordernumber").agg(F.count(F.lit(1)).alias("line_rows"))
+    wanted = broadcast_if_small(missing.select("ordernumber").distinct())
+    line_rows = (
+        lines.select("ordernumber")
+        .join(wanted, "ordernumber", "left_semi")
+        .groupBy("ordernumber")
+        .agg(F.count(F.lit(1)).alias("line_rows"))
+    )
     return missing.join(line_rows, "ordernumber", "left").select(
         "ordernumber", "dateid", F.coalesce("line_rows", F.lit(0)).cast("bigint").alias("line_rows")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.time import day_hour_key, hour_of_day
+from kestrel.operators.filters import filter_suffix
 from kestrel.operators.rows import rows_where
 from kestrel.functions.weblog import (
     BYTES_FIELD,
@@ -103,7 +104,7 @@ def top_ips(log: DataFrame, k: int = 10) -> DataFrame:
 
 def video_requests(log: DataFrame, suffix: str = VIDEO_SUFFIX) -> DataFrame:
     """Requests whose URL ends with ``suffix`` (case-sensitive; a query string disqualifies)."""
-    return log.filter(F.col("url").endswith(suffix))
+    return filter_suffix(log, "url", suffix)
 
 
 def video_visitors(log: DataFrame, suffix: str = VIDEO_SUFFIX) -> DataFrame:

@@ -254,3 +254,50 @@ def test_offset_ranges_and_duplicates(spark):
     assert (r.from_offset, r.until_offset, r.records) == (3, 6, 3)
     d = topics.duplicate_deliveries(records).first()
     assert (d.deliveries, d.records, d.repeated_records) == (4, 3, 1)
+
+
+def test_text_and_json_files_round_trip(spark, scratch):
+    from kestrel.sources.files import json_rejects, json_rows, json_scan, json_sink, text_scan
+
+    folder = f"{scratch}/in"
+    import os
+
+    os.makedirs(folder)
+    # Made-up JSON lines for the test; the third line is deliberately cut short.
+    with open(f"{folder}/people.json", "w", encoding="utf-8") as f:
+        f.write('{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Jus\n{"age":19,"name":"Justin"}\n')
+    assert text_scan(spark, folder).count() == 4
+    scanned = json_scan(spark, folder, "name string, age bigint")
+    rows = sorted((r.name, r.age) for r in json_rows(scanned).collect())
+    assert rows == [("Andy", 30), ("Justin", 19), ("Michael", None)]
+    assert [r.value for r in json_rejects(scanned).collect()] == ['{"name":"Jus']
+    inferred = json_rows(json_scan(spark, folder))
+    assert {"age", "name"} <= set(inferred.columns)
+    json_sink(json_rows(scanned).filter("age > 20"), f"{scratch}/out")
+    back = spark.read.schema("name string, age bigint").json(f"{scratch}/out").collect()
+    assert [(r.name, r.age) for r in back] == [("Andy", 30)]
+
+
+def test_generic_preview_filters_and_schema(spark):
+    from kestrel.operators.filters import filter_suffix, filter_threshold
+    from kestrel.operators.inspect import describe_schema, preview
+
+    df = spark.createDataFrame([(3, "a.mp4"), (None, "b.MP4"), (1, "c.mp4?x=1"), (2, "d.mp4")], "k int, url string")
+    assert [r.k for r in preview(df, ["k"], 3).collect()] == [1, 2, 3]
+    assert [r.k for r in filter_threshold(df, "k", 1).orderBy("k").collect()] == [2, 3]
+    assert sorted(r.url for r in filter_suffix(df, "url", ".mp4").collect()) == ["a.mp4", "d.mp4"]
+    assert [tuple(r) for r in describe_schema(spark, df).collect()] == [("k", "int", True), ("url", "string", True)]
+
+
+def test_time_buckets_from_wall_time_and_epoch_text(spark):
+    from kestrel.operators.time import add_time_buckets
+
+    epochs = spark.createDataFrame([("1487088046000",), ("x",)], "t string")
+    shanghai = add_time_buckets(epochs, "t", "Asia/Shanghai", epoch_millis=True).collect()
+    assert (shanghai[0].hour, shanghai[0].day_hour) == (0, "15_0")
+    assert shanghai[1].hour is None
+    utc = add_time_buckets(epochs, "t", epoch_millis=True).first()
+    assert (utc.hour, utc.day_hour) == (16, "14_16")
+    wall = spark.createDataFrame([(dt.datetime(2024, 3, 5, 9, 30),)], "ts timestamp_ntz")
+    row = add_time_buckets(wall, "ts").first()
+    assert (row.hour, row.day_hour) == (9, "5_9")
