@@ -108,7 +108,7 @@ WITH token_lists AS (
     FROM word_lines
 ),
 tokens AS (
-    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 5000000) AS BIGINT) * 5000000) AS batch_start,
+    SELECT to_timestamp(CAST(floor(epoch_us(received_at) / 5000000) AS BIGINT) * 5) AS batch_start,
            unnest(parts) AS word
     FROM token_lists
 )

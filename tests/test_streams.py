@@ -167,3 +167,18 @@ def test_linefeed_source_reads_text_files(spark, scratch):
     line_jobs.start_line_ingest(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True)
     got = sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted(["one two", "", "thr\xe9e", "bad �"])
+
+
+def test_relay_runs_on_its_five_second_trigger(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, [record(0, 1, b"k1", b"v1")], TOPIC_RECORD_SCHEMA, landing, "p0")
+    source = topic_stream(spark, "src", "archive", archive_dir=f"{landing}/*", archive_glob="*.parquet")
+    query = start_relay(source, f"{scratch}/ck", target_topic="dst", sink="archive", target_dir=f"{scratch}/topics")
+    try:
+        query.processAllAvailable()
+        land(spark, [record(0, 2, b"k2", b"v2")], TOPIC_RECORD_SCHEMA, landing, "p1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(r.value for r in archived_topic(spark, f"{scratch}/topics", "dst").collect())
+    assert got == ["key:k1 value:v1", "key:k2 value:v2"]
