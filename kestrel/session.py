@@ -24,6 +24,9 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
+    chosen = sc.getCheckpointDir()
+    if chosen:
+        return chosen.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage that every executor can reach"

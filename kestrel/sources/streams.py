@@ -81,6 +81,7 @@ def topic_stream(
     archive_name: str = "topic_messages",
     archive_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records of one ``topic`` as a stream of ``topic, partition, offset, timestamp, key, value``.
 
@@ -90,6 +91,8 @@ def topic_stream(
     from its checkpoint instead. The connector discovers partitions added later.
     With ``fail_on_data_loss=False`` a position already deleted by retention is
     skipped to the earliest record still held rather than failing the query.
+    ``max_offsets_per_trigger`` bounds how many records one micro-batch takes,
+    so a backlog is worked off in batches of known size.
 
     ``archive`` reads Parquet files of delivered records (same columns) landing
     in ``archive_dir`` from the first file; ``starting_offsets`` then applies as
@@ -99,15 +102,16 @@ def topic_stream(
         start = starting_offsets
         if not isinstance(start, str):
             start = kafka_starting_offsets(topic, start)
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", brokers)
             .option("subscribe", topic)
             .option("startingOffsets", start)
             .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-            .load()
-            .select("topic", "partition", "offset", "timestamp", "key", "value")
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
     if transport == "archive":
         records = stream_table(
             spark, archive_dir, archive_name, file_glob=archive_glob, max_files_per_trigger=max_files_per_trigger

@@ -27,9 +27,11 @@ from kestrel.streaming.common import BATCH_INTERVAL, finish, with_trigger, write
 SINKS = ("archive", "kafka")
 
 
-def relay_records(records: DataFrame, *, keyed: bool = False, dedupe: bool = True) -> DataFrame:
+def relay_records(
+    records: DataFrame, *, keyed: bool = False, dedupe: bool = True, repeats_within: str | None = None
+) -> DataFrame:
     """``partition, offset[, key], value`` where value is the relay message of each distinct record."""
-    source = distinct_records(records) if dedupe else records
+    source = distinct_records(records, repeats_within) if dedupe else records
     decoded = decode_records(source)
     key = [F.col("key")] if keyed else []
     return decoded.select(
@@ -92,6 +94,7 @@ def start_relay(
     target_dir: str | None = None,
     keyed: bool = False,
     dedupe: bool = True,
+    repeats_within: str | None = None,
     audit_dir: str | None = None,
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
@@ -102,11 +105,13 @@ def start_relay(
     target topic as Parquet under ``target_dir/target_topic``. ``keyed`` sends
     the source key with each record (otherwise no key). ``dedupe`` drops repeated
     deliveries of a record (needed for archives; a Kafka source never repeats an
-    offset). ``audit_dir`` also records per-batch offset ranges.
+    offset); ``repeats_within`` bounds its state, see
+    ``kestrel.operators.topics.distinct_records``. ``audit_dir`` also records
+    per-batch offset ranges.
     """
     if sink not in SINKS:
         raise ValueError(f"unknown sink {sink!r}; choose one of {SINKS}")
-    relayed = relay_records(records, keyed=keyed, dedupe=dedupe)
+    relayed = relay_records(records, keyed=keyed, dedupe=dedupe, repeats_within=repeats_within)
     out_columns = ["key", "value"] if keyed else ["value"]
     target_path = f"{target_dir}/{target_topic}" if sink == "archive" else None
 
