@@ -81,8 +81,9 @@ def valid_log(classified: DataFrame, columns: tuple[str, ...] = tuple(PARSED_COL
 
 
 def rejected_log(classified: DataFrame) -> DataFrame:
-    """The rejected rows of ``parse_access_log``: ``log_file``, the raw line and the reason."""
-    return classified.filter(~F.col("valid")).select("log_file", F.col("raw").alias("value"), "reason")
+    """The rejected rows of ``parse_access_log``: ``log_file``, the raw line and the reason (each line split once)."""
+    rejected = rows_where(classified, ~F.col("valid"), ["log_file", "raw", "reason"])
+    return rejected.select("log_file", F.col("raw").alias("value"), "reason")
 
 
 def reject_summary(classified: DataFrame) -> DataFrame:
