@@ -202,3 +202,44 @@ def test_kafka_starting_offsets_json():
     from kestrel.sources.streams import kafka_starting_offsets
 
     assert kafka_starting_offsets("t", {1: 9, 0: 5}) == '{"t": {"0": 5, "1": 9}}'
+
+
+def test_hourly_traffic_stream_restarts_and_quarantines(spark, scratch):
+    from kestrel.operators import weblog
+    from kestrel.sources.tables import ACCESS_LOG_SCHEMA
+    from kestrel.streaming.reports import start_hourly_traffic
+
+    def line(ip, hour, size):
+        return ("edge-1/access-20240305.log", f'{ip} - - [05/Mar/2024:{hour:02d}:10:00 +0800] "GET /v.mp4 HTTP/1.1" 200 {size} "-" "ua" 0.1 x')
+
+    first = [line("10.0.0.1", 1, "10"), line("10.0.0.2", 1, "-"), ("edge-1/access-20240305.log", "cut short")]
+    second = [line("10.0.0.1", 1, "5"), line("10.0.0.3", 23, "7"), ("edge-1/access-20240305.log", "")]
+    landing = f"{scratch}/landing"
+
+    def run():
+        stream = spark.readStream.schema(ACCESS_LOG_SCHEMA).parquet(f"{landing}/*")
+        start_hourly_traffic(stream, f"{scratch}/ck", report_dir=f"{scratch}/report", partials_dir=f"{scratch}/partials",
+                             quarantine_dir=f"{scratch}/quarantine", available_now=True)
+
+    land(spark, first, ACCESS_LOG_SCHEMA, landing, "p0")
+    run()
+    land(spark, second, ACCESS_LOG_SCHEMA, landing, "p1")
+    run()
+    run()
+    got = sorted(tuple(r) for r in report_table(spark, f"{scratch}/report", "hour int, total_bytes bigint, requests bigint").collect())
+    batch = spark.createDataFrame(first + second, ACCESS_LOG_SCHEMA)
+    want = sorted(tuple(r) for r in weblog.hourly_traffic(weblog.valid_log(weblog.parse_access_log(batch))).collect())
+    assert got == want == [(1, 15, 3), (23, 7, 1)]
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["", "cut short"]
+
+
+def test_text_folder_ingest_resumes(spark, scratch):
+    folder = f"{scratch}/incoming"
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w", encoding="utf-8") as f:
+        f.write("one\n\ntwo three\n")
+    line_jobs.start_line_ingest(line_stream(spark, "text", path=folder), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    with open(f"{folder}/b.txt", "w", encoding="utf-8") as f:
+        f.write("four\n")
+    line_jobs.start_line_ingest(line_stream(spark, "text", path=folder), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["", "four", "one", "two three"]
