@@ -123,7 +123,11 @@ def test_stream_jobs_that_print_or_read_custom_sources(spark):
     values = sorted(pq.read_table(f"{tables}/word_lines.parquet").column("value").to_pylist())
     assert sorted(r.value for r in streams.stream_custom_source(spark, tables).collect()) == values
     preview = streams.stream_batch_preview(spark, tables).collect()
-    assert preview and all(1 <= r.rank <= 10 for r in preview)
+    # The table is one file, so the stream reads it in one batch whose top ten
+    # words are the top ten of the whole table.
+    assert {r.batch_id for r in preview} == {0}
+    shown = [(r.word, r.word_count) for r in sorted(preview, key=lambda r: r.rank)]
+    assert shown == [(r.word, r.word_count) for r in text.top_words(spark, tables).collect()]
 
 
 def test_people_schema_lists_the_fields(spark):
