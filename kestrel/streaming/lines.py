@@ -62,6 +62,27 @@ def word_counts_per_interval(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def start_word_count_per_batch(
+    lines: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = False, interval: str = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Count words within each micro-batch as it arrives, nothing carried over between batches.
+
+    Each batch's counts are written to ``out_dir/batch_id=<id>`` (replacing a
+    replayed batch's rows), so the output is ``batch_id, word, word_count``.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(word_count(batch), out_dir, batch_id)
+
+    writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return finish(with_trigger(writer, available_now, interval).start(), available_now)
+
+
+def word_counts_per_batch(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts written so far by ``start_word_count_per_batch``: ``batch_id, word, word_count``."""
+    return spark.read.parquet(out_dir).select("batch_id", "word", "word_count")
+
+
 def start_running_word_count(
     lines: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = False, interval: str = BATCH_INTERVAL
 ) -> StreamingQuery:

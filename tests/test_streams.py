@@ -243,3 +243,13 @@ def test_text_folder_ingest_resumes(spark, scratch):
         f.write("four\n")
     line_jobs.start_line_ingest(line_stream(spark, "text", path=folder), f"{scratch}/out", f"{scratch}/ck", available_now=True)
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["", "four", "one", "two three"]
+
+
+def test_micro_batch_counts_never_accumulate(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, [(1, T0, "a b a")], WORD_LINES_SCHEMA, landing, "p0")
+    line_jobs.start_word_count_per_batch(words_stream(spark, landing), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    land(spark, [(2, T0, "a c")], WORD_LINES_SCHEMA, landing, "p1")
+    line_jobs.start_word_count_per_batch(words_stream(spark, landing), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    got = sorted(tuple(r) for r in line_jobs.word_counts_per_batch(spark, f"{scratch}/out").collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
