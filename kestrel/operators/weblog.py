@@ -17,6 +17,7 @@ from kestrel.functions.weblog import (
     BYTES_FIELD,
     IP_FIELD,
     MIN_FIELDS,
+    STATUS_FIELD,
     TIME_FIELD,
     URL_FIELD,
     log_bytes,
@@ -33,7 +34,8 @@ PARSED_COLUMNS = ["log_file", "ip", "ts", "url", "bytes"]
 def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("log_file",)) -> DataFrame:
     """Classify raw log lines.
 
-    Returns ``keep`` columns, then ``ip, ts, url, bytes`` for valid lines, plus
+    Returns ``keep`` columns, then ``ip, ts, url, bytes`` and ``http_status`` (field 8
+    as an integer, null when it is not one) for valid lines, plus
     ``valid`` (boolean), ``reason`` (null when valid) and ``raw`` (the line text,
     kept only for rejected lines). A line is valid when it has at least 10
     space-separated fields, field 3 is a real '[dd/Mon/yyyy:HH:mm:ss' time and
@@ -50,6 +52,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str
         log_field(F.col("_f"), IP_FIELD).alias("_ip"),
         log_wall_time(time_field).alias("_ts"),
         log_field(F.col("_f"), URL_FIELD).alias("_url"),
+        log_field(F.col("_f"), STATUS_FIELD).alias("_status_text"),
         bytes_field.alias("_bytes_text"),
     )
     reason = (
@@ -65,6 +68,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep: tuple[str
         F.when(valid, F.col("_ts")).alias("ts"),
         F.when(valid, F.col("_url")).alias("url"),
         F.when(valid, log_bytes(F.col("_bytes_text"))).alias("bytes"),
+        F.when(valid & F.col("_status_text").rlike(r"\A[0-9]{1,3}\z"), F.col("_status_text").cast("int")).alias("http_status"),
         valid.alias("valid"),
         "reason",
         F.when(~valid, F.col("_line")).alias("raw"),
@@ -93,6 +97,11 @@ def reject_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+def status_traffic(log: DataFrame) -> DataFrame:
+    """Requests and delivered bytes per HTTP status code (null for a status that is not a number)."""
+    return log.groupBy("http_status").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+
+
 def requests_per_ip(log: DataFrame) -> DataFrame:
     """Requests per client IP (exact text)."""
     return log.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))

@@ -42,6 +42,11 @@ def cdn_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.reject_summary(weblog.parse_access_log(read_table(spark, tables_dir, "cdn_log")))
 
 
+def cdn_status_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per HTTP status code, to size error and not-modified traffic."""
+    return weblog.status_traffic(_valid_log(spark, tables_dir, "http_status", "bytes"))
+
+
 def cdn_requests_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.requests_per_ip(_valid_log(spark, tables_dir, "ip"))
 
@@ -168,3 +173,8 @@ CDN_LATE_LINES_SQL = (
        CAST(MIN(ts) AS TIMESTAMP) AS earliest_ts
 FROM valid_log GROUP BY log_file"""
 )
+
+CDN_STATUS_TRAFFIC_SQL = (
+    "WITH" + VALID_LOG_SQL.replace("p[7] AS url,", "p[7] AS url, CASE WHEN regexp_full_match(p[9], '[0-9]{1,3}') THEN CAST(p[9] AS INTEGER) END AS http_status,")
+    + " SELECT http_status, COUNT(*) AS requests, CAST(SUM(bytes) AS BIGINT) AS total_bytes FROM valid_log GROUP BY http_status"
+)

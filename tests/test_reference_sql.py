@@ -23,6 +23,7 @@ CASES = [
     (sales.duplicate_calendar_dates, sales.DUPLICATE_CALENDAR_DATES_SQL),
     (weblog.cdn_log_parse, weblog.CDN_LOG_PARSE_SQL),
     (weblog.cdn_requests_per_ip, weblog.CDN_REQUESTS_PER_IP_SQL),
+    (weblog.cdn_status_traffic, weblog.CDN_STATUS_TRAFFIC_SQL),
     (weblog.cdn_top_ips, weblog.CDN_TOP_IPS_SQL),
     (weblog.cdn_video_unique_ips, weblog.CDN_VIDEO_UNIQUE_IPS_SQL),
     (weblog.cdn_top_videos, weblog.CDN_TOP_VIDEOS_SQL),
