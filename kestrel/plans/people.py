@@ -37,6 +37,11 @@ def people_json_scan(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def people_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines set aside by the people parse: values that are not one complete JSON object."""
+    return people.malformed_people(_classified(spark, tables_dir))
+
+
 def people_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred top-level fields of the JSON objects: name, type and nullability."""
     return people.infer_json_fields(read_table(spark, tables_dir, "people_json"))

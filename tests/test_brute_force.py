@@ -92,6 +92,23 @@ def python_people(values):
     return rows
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_people_quarantine_matches_python_json(spark, folder):
+    tables = data_dir(folder)
+    values = pq.read_table(f"{tables}/people_json.parquet").column("value").to_pylist()
+
+    def malformed(value):
+        if value.strip() == "":
+            return False
+        try:
+            return not isinstance(json.loads(value), dict)
+        except ValueError:
+            return True
+
+    got = sorted(r.value for r in people.people_malformed_lines(spark, tables).collect())
+    assert got == sorted(v for v in values if malformed(v))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_people_parse_matches_python_json(spark, folder):
     tables = data_dir(folder)
