@@ -115,3 +115,46 @@ def test_people_parse_matches_python_json(spark, folder):
     values = pq.read_table(f"{tables}/people_json.parquet").column("value").to_pylist()
     got = sorted((tuple(r) for r in people.people_json_scan(spark, tables).collect()), key=repr)
     assert got == sorted(python_people(values), key=repr)
+
+
+INT_TEXT = re.compile(r"-?[0-9]+")
+DECIMAL_TEXT = re.compile(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?")
+
+
+def python_order_line(line: str):
+    parts = line.split(",")
+    if len(parts) < 6:
+        return None
+    order, rownum, item, number, price, amount = parts[:6]
+    number, price, amount = number.strip(" "), price.strip(" "), amount.strip(" ")
+    if not INT_TEXT.fullmatch(rownum) or not -(2**31) <= int(rownum) < 2**31:
+        return None
+    if not INT_TEXT.fullmatch(number) or not -(2**31) <= int(number) < 2**31:
+        return None
+    if not DECIMAL_TEXT.fullmatch(price) or not DECIMAL_TEXT.fullmatch(amount):
+        return None
+    return (order, int(rownum), item, int(number), float(price), float(amount))
+
+
+NUMBERS = st.sampled_from(["1", "-2", " 3 ", "007", "2147483648", "", "x", "1.5", "+4", "1e3", ".5", "5.", " -0.25", "1,2"])
+
+
+@st.composite
+def order_lines(draw):
+    fields = [draw(st.sampled_from(["A1", "B 2", ""])), draw(NUMBERS), "SKU1", draw(NUMBERS), draw(NUMBERS), draw(NUMBERS)]
+    fields += draw(st.lists(st.sampled_from(["", "extra"]), max_size=2))
+    line = ",".join(fields)
+    if draw(st.booleans()):
+        line = line[: draw(st.integers(min_value=0, max_value=len(line)))]
+    return line
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(order_lines(), min_size=1, max_size=30))
+def test_delimited_reader_matches_python(spark, lines):
+    from kestrel.sources.delimited import ORDER_LINE_FIELDS, accepted_rows, parse_delimited
+
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = sorted((tuple(r) for r in accepted_rows(parse_delimited(df, ORDER_LINE_FIELDS), ORDER_LINE_FIELDS).collect()), key=repr)
+    want = sorted((r for r in map(python_order_line, lines) if r is not None), key=repr)
+    assert got == want
