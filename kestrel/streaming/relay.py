@@ -39,7 +39,26 @@ def relay_records(
     )
 
 
+def _read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows a batch wrote to ``path/batch_id=<id>``, or None when there are none."""
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.parquet(f"{path}/batch_id={int(batch_id)}")
+    except AnalysisException:
+        return None
+
+
 def _previous_ends(spark: SparkSession, audit_dir: str, batch_id: int) -> DataFrame | None:
+    """Per partition, where the ranges recorded before ``batch_id`` end.
+
+    Each batch keeps the full map in ``_positions/batch_id=<id>`` (one row per
+    partition ever read), so a batch reads only its predecessor's map; the whole
+    audit is scanned only when that map is missing.
+    """
+    positions = _read_version(spark, f"{audit_dir}/_positions", batch_id - 1)
+    if positions is not None:
+        return positions.select("partition", F.col("until_offset").alias("_previous_until"))
     try:
         audit = spark.read.parquet(audit_dir)
     except AnalysisException:
@@ -56,7 +75,9 @@ def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int) -> None:
 
     A partition's range starts where its previous batch's range ended, so the
     ranges of consecutive batches meet without holes even across offset gaps;
-    partitions the batch did not read get no row.
+    partitions the batch did not read get no row. The per-partition end map is
+    kept beside the audit (``_positions``, ignored by readers of the audit), so
+    the work per batch does not grow with the number of earlier batches.
     """
     ranges = offset_ranges(batch)
     previous = _previous_ends(batch.sparkSession, audit_dir, batch_id)
@@ -67,7 +88,18 @@ def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int) -> None:
             "until_offset",
             "records",
         )
-    write_batch(ranges.coalesce(1), audit_dir, batch_id)
+    # One row per partition read in this batch, so keeping it for two writes is cheap.
+    ranges = ranges.persist()
+    try:
+        write_batch(ranges.coalesce(1), audit_dir, batch_id)
+        ends = ranges.select("partition", "until_offset")
+        if previous is not None:
+            ends = ends.join(previous, "partition", "full_outer").select(
+                "partition", F.coalesce("until_offset", "_previous_until").alias("until_offset")
+            )
+        write_batch(ends.coalesce(1), f"{audit_dir}/_positions", batch_id)
+    finally:
+        ranges.unpersist()
 
 
 def offset_audit(spark: SparkSession, audit_dir: str) -> DataFrame:

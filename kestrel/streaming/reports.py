@@ -28,8 +28,10 @@ def start_hourly_traffic(
     Each micro-batch parses its lines once, writes its rejected lines to the
     quarantine and its own hourly subtotals (at most 24 rows) to
     ``partials_dir/batch_id=<id>``, both replacing a replayed batch's rows; then
-    the report is rebuilt from the small subtotals and written as the version of
-    that batch, ``report_dir/batch_id=<id>``. No line is dropped for arriving
+    the previous batch's report plus these subtotals is written as this batch's
+    version, ``report_dir/batch_id=<id>``, so the work per batch does not grow
+    with the number of earlier batches (the report is rebuilt from all subtotals
+    only when the previous version is missing). No line is dropped for arriving
     late, since a line only ever adds to its own hour.
     """
 
@@ -41,10 +43,14 @@ def start_hourly_traffic(
         finally:
             classified.unpersist()
         spark = batch.sparkSession
-        report = (
-            spark.read.parquet(partials_dir)
-            .groupBy("hour")
-            .agg(F.sum("total_bytes").cast("bigint").alias("total_bytes"), F.sum("requests").cast("bigint").alias("requests"))
+        previous = _report_version(spark, report_dir, batch_id - 1)
+        if previous is None:
+            totals = spark.read.parquet(partials_dir)
+        else:
+            current = spark.read.parquet(f"{partials_dir}/batch_id={int(batch_id)}")
+            totals = previous.unionByName(current)
+        report = totals.groupBy("hour").agg(
+            F.sum("total_bytes").cast("bigint").alias("total_bytes"), F.sum("requests").cast("bigint").alias("requests")
         )
         write_batch(report.coalesce(1), report_dir, batch_id)
 
@@ -52,6 +58,17 @@ def start_hourly_traffic(
     return finish(with_trigger(writer, available_now, interval).start(), available_now)
 
 
+def _report_version(spark: SparkSession, report_dir: str, batch_id: int) -> DataFrame | None:
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.schema("hour int, total_bytes bigint, requests bigint").parquet(
+            f"{report_dir}/batch_id={int(batch_id)}"
+        )
+    except AnalysisException:
+        return None
+
+
 def start_annual_sales(
     lines: DataFrame,
     headers: DataFrame,
