@@ -40,7 +40,7 @@ def topic_message_format(spark: SparkSession, tables_dir: str, topic: str = SOUR
     return topics.format_messages(topics.decode_records(topics.distinct_records(records)))
 
 
-def _relay(spark: SparkSession, tables_dir: str, keyed: bool, label: str) -> tuple[str, bool]:
+def _relay(spark: SparkSession, tables_dir: str, keyed: bool, label: str, audit: bool = False) -> tuple[str, bool]:
     out = run_dir(spark, label)
     start_relay(
         _archive_stream(spark, tables_dir, SOURCE_TOPIC),
@@ -49,7 +49,7 @@ def _relay(spark: SparkSession, tables_dir: str, keyed: bool, label: str) -> tup
         sink="archive",
         target_dir=f"{out}/topics",
         keyed=keyed,
-        audit_dir=f"{out}/audit",
+        audit_dir=f"{out}/audit" if audit else None,
         available_now=True,
     )
     return out, keyed
@@ -69,7 +69,7 @@ def topic_relay_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the relay with its offset audit; return the audit summed per partition."""
-    out, _ = _relay(spark, tables_dir, False, "topic_offset_ranges")
+    out, _ = _relay(spark, tables_dir, False, "topic_offset_ranges", audit=True)
     return offset_audit_summary(spark, f"{out}/audit")
 
 

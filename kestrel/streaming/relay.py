@@ -148,7 +148,9 @@ def start_relay(
     target_path = f"{target_dir}/{target_topic}" if sink == "archive" else None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # The batch is read twice only when the audit is kept as well.
+        if audit_dir:
+            batch = batch.persist()
         try:
             out = batch.select(*out_columns)
             if sink == "kafka":
@@ -163,7 +165,8 @@ def start_relay(
             if audit_dir:
                 write_offset_audit(batch.select("partition", "offset"), audit_dir, batch_id)
         finally:
-            batch.unpersist()
+            if audit_dir:
+                batch.unpersist()
 
     writer = relayed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, available_now, interval).start(), available_now)
