@@ -7,7 +7,7 @@ to all token occurrences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -61,3 +61,21 @@ def token_validation_summary(lines: DataFrame) -> DataFrame:
         F.countDistinct(F.when(~valid, F.col("word"))).alias("distinct_rejects"),
         exact_total().alias("total"),
     )
+
+
+def observed_integer_tokens(lines: DataFrame, name: str = "token_validation") -> tuple[DataFrame, Observation]:
+    """Valid integer tokens, with validation counts gathered in the same pass.
+
+    Returns the rows of ``validate_integer_tokens`` and an ``Observation`` whose
+    ``get`` gives ``tokens``, ``valid_tokens`` and ``rejected_tokens`` once an
+    action (writing the rows, say) has run; no second scan is needed for them.
+    """
+    observation = Observation(name)
+    classified = classify_tokens(tokenize(lines)).observe(
+        observation,
+        F.count(F.lit(1)).alias("tokens"),
+        F.count_if(F.col("number").isNotNull()).alias("valid_tokens"),
+        F.count_if(F.col("number").isNull()).alias("rejected_tokens"),
+    )
+    valid = classified.filter(F.col("number").isNotNull()).select("line_id", F.col("word").alias("token"), "number")
+    return valid, observation

@@ -301,3 +301,11 @@ def test_time_buckets_from_wall_time_and_epoch_text(spark):
     wall = spark.createDataFrame([(dt.datetime(2024, 3, 5, 9, 30),)], "ts timestamp_ntz")
     row = add_time_buckets(wall, "ts").first()
     assert (row.hour, row.day_hour) == (9, "5_9")
+
+
+def test_validation_counts_come_from_the_same_pass(spark, scratch):
+    df = lines_df(spark, ["1 2a -3", "", "x 7"])
+    valid, observation = quality.observed_integer_tokens(df)
+    valid.write.parquet(f"{scratch}/valid")
+    assert sorted(r.number for r in spark.read.parquet(f"{scratch}/valid").collect()) == [-3, 1, 7]
+    assert observation.get == {"tokens": 6, "valid_tokens": 3, "rejected_tokens": 3}
