@@ -6,17 +6,18 @@ the same transform serves a batch table and a micro-batch of a stream.
 
 Layout:
 
-- ``kestrel.sources``    readers: declared table schemas, text, delimited text,
-                         JSON lines, archived or live topics, a custom line source.
+- ``kestrel.sources``    readers: declared table schemas, text and JSON-lines files,
+                         delimited text, archived or live topics, a custom line source.
 - ``kestrel.functions``  column expressions: tokens, integer tokens, log fields,
                          time buckets, UTF-8 decoding, message text.
 - ``kestrel.operators``  DataFrame-to-DataFrame operators: sales joins and
                          reports, log reports, word counts, validation, routing,
-                         people, topic audits and sketches.
+                         people, topic audits, filters, previews and time buckets.
 - ``kestrel.streaming``  Structured Streaming jobs: line ingest, word counts per
                          batch and running, the topic relay, streaming reports.
 - ``kestrel.plans``      end-to-end jobs of ``(spark, tables_dir)`` over a folder
-                         of Parquet tables, one per report.
+                         of Parquet tables, one per report; ``python -m kestrel``
+                         runs any of them from a shell.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "session"]
