@@ -1,8 +1,10 @@
 """kestrel: retail sales, CDN access-log, text, JSON and topic-relay jobs on Spark.
 
 Every job is written against the DataFrame / SQL API so that Catalyst plans it:
-transforms take DataFrames and return DataFrames, do no I/O and run no action, so
-the same transform serves a batch table and a micro-batch of a stream.
+transforms take DataFrames and return DataFrames and do no I/O, so the same
+transform serves a batch table and a micro-batch of a stream. The few that run a
+small action of their own say so (the row-count check before a broadcast, the
+candidate pass of the heavy-hitter report).
 
 Layout:
 
