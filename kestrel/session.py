@@ -23,15 +23,18 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    chosen = sc.getCheckpointDir()
+    try:
+        chosen = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        chosen = None
     if chosen:
         return chosen.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = spark.conf.get("spark.master", "") or ""
+    if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage that every executor can reach"
         )
-    app = sc.applicationId
+    app = spark.conf.get("spark.app.id", "") or "local"
     if app not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="kestrel-work-")
     return _LOCAL_FALLBACK[app]
