@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.sources.tables import WORD_LINES_SCHEMA, stream_table
+from kestrel.sources.tables import stream_table
 
 LINE_SOURCES = ("table", "text", "socket", "linefeed")
 TOPIC_TRANSPORTS = ("archive", "kafka")
@@ -119,5 +119,3 @@ def topic_stream(
         return records.filter(F.col("topic") == F.lit(topic))
     raise ValueError(f"unknown transport {transport!r}; choose one of {TOPIC_TRANSPORTS}")
 
-
-__all__ = ["WORD_LINES_SCHEMA", "kafka_starting_offsets", "line_stream", "topic_stream"]
