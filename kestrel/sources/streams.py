@@ -118,4 +118,3 @@ def topic_stream(
         )
         return records.filter(F.col("topic") == F.lit(topic))
     raise ValueError(f"unknown transport {transport!r}; choose one of {TOPIC_TRANSPORTS}")
-
