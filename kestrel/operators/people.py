@@ -7,7 +7,7 @@ type, so an integer ``age`` can be told apart from the string "31", the fraction
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import inspect
@@ -90,27 +90,19 @@ def infer_json_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     A distributed aggregate merges the VARIANT schema of every value per field,
     so no line is sent to the driver. ``type`` is Spark's name for the merged
     type (VARIANT when values disagree); a field is nullable when some object
-    lacks it or holds null.
+    lacks it or holds null. The number of objects is counted first (one number
+    reaches the driver), so fields can be many without gathering them in one task.
     """
     objects = lines.select(json_object(F.col(value_col)).alias("v")).filter(F.col("v").isNotNull())
+    total = objects.count()
     fields = objects.select(
         F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("name", "value")
     )
-    # One null-named marker row per object, so the object count comes out of the same aggregate.
-    markers = objects.select(F.lit(None).cast("string").alias("name"), F.lit(None).cast("variant").alias("value"))
-    per_field = fields.unionByName(markers).groupBy("name").agg(
-        F.count(F.lit(1)).alias("_rows"),
+    per_field = fields.groupBy("name").agg(
         F.count_if(F.col("value").isNotNull() & ~F.is_variant_null("value")).alias("_present"),
         F.schema_of_variant_agg(F.when(~F.is_variant_null("value"), F.col("value"))).alias("type"),
     )
-    # per_field has one row per distinct field name, so a window over all of it is small.
-    objects_seen = F.max(F.when(F.col("name").isNull(), F.col("_rows"))).over(Window.partitionBy())
-    return (
-        per_field.withColumn("_objects", objects_seen)
-        .filter(F.col("name").isNotNull())
-        .select("name", "type", (F.col("_present") < F.col("_objects")).alias("nullable"))
-        .orderBy("name")
-    )
+    return per_field.select("name", "type", (F.col("_present") < F.lit(total)).alias("nullable")).orderBy("name")
 
 
 __all__ = [
