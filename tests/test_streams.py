@@ -253,3 +253,26 @@ def test_micro_batch_counts_never_accumulate(spark, scratch):
     line_jobs.start_word_count_per_batch(words_stream(spark, landing), f"{scratch}/out", f"{scratch}/ck", available_now=True)
     got = sorted(tuple(r) for r in line_jobs.word_counts_per_batch(spark, f"{scratch}/out").collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
+
+
+def test_linefeed_parquet_chunks_resume_across_restarts(spark, scratch):
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+    pq.write_table(pa.table({"value": ["a", "b b", ""]}), f"{folder}/0001.parquet", row_group_size=2)
+
+    def run():
+        stream = line_stream(spark, "linefeed", path=folder, file_glob="*.parquet",
+                             options={"format": "parquet", "column": "value"})
+        line_jobs.start_line_ingest(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True)
+
+    run()
+    time.sleep(0.05)
+    pq.write_table(pa.table({"value": ["c", "é"]}), f"{folder}/0002.parquet")
+    run()
+    run()
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["", "a", "b b", "c", "é"]
