@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,16 @@ def topic_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-        return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
+        try:
+            stream = reader.load()
+        except AnalysisException as error:
+            if "kafka" not in str(error).lower():
+                raise
+            raise RuntimeError(
+                "the Kafka source needs the spark-sql-kafka connector on the classpath, e.g. "
+                "--packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>"
+            ) from error
+        return stream.select("topic", "partition", "offset", "timestamp", "key", "value")
     if transport == "archive":
         records = stream_table(
             spark, archive_dir, archive_name, file_glob=archive_glob, max_files_per_trigger=max_files_per_trigger

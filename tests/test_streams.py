@@ -276,3 +276,15 @@ def test_linefeed_parquet_chunks_resume_across_restarts(spark, scratch):
     run()
     run()
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["", "a", "b b", "c", "é"]
+
+
+def test_transports_that_need_outside_services_are_declared_lazily(spark):
+    # Declaring these streams opens no connection; only starting a query would.
+    socket_lines = line_stream(spark, "socket", host="localhost", port=9999)
+    assert socket_lines.isStreaming and socket_lines.columns == ["value"]
+    try:
+        records = topic_stream(spark, "edge-events", "kafka", brokers="localhost:9092")
+    except RuntimeError as error:
+        assert "spark-sql-kafka" in str(error)
+    else:
+        assert records.isStreaming
