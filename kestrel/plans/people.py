@@ -104,3 +104,11 @@ PEOPLE_PREVIEW_SQL = (
     "WITH" + PEOPLE_SQL
     + "SELECT id, name, age FROM people ORDER BY id ASC NULLS LAST, name ASC NULLS LAST, age ASC NULLS LAST LIMIT 20"
 )
+
+# Lines that are not blank and not one complete JSON object.
+PEOPLE_MALFORMED_LINES_SQL = r"""
+SELECT value FROM people_json
+WHERE NOT regexp_full_match(value, '\s*')
+  AND NOT (regexp_matches(value, '^\s*\{') AND regexp_matches(value, '\}\s*$')
+           AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)
+"""

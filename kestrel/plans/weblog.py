@@ -178,3 +178,22 @@ CDN_STATUS_TRAFFIC_SQL = (
     "WITH" + VALID_LOG_SQL.replace("p[7] AS url,", "p[7] AS url, CASE WHEN regexp_full_match(p[9], '[0-9]{1,3}') THEN CAST(p[9] AS INTEGER) END AS http_status,")
     + " SELECT http_status, COUNT(*) AS requests, CAST(SUM(bytes) AS BIGINT) AS total_bytes FROM valid_log GROUP BY http_status"
 )
+
+# Rejected lines per file and reason: the first failing check names the reason.
+CDN_PARSE_REJECTS_SQL = r"""
+WITH split_lines AS (
+    SELECT log_file, value, string_split(value, ' ') AS p FROM cdn_log
+),
+classified AS (
+    SELECT log_file, value,
+           CASE WHEN len(p) < 10 THEN 'too_few_fields'
+                WHEN NOT regexp_full_match(p[4], '\[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]')
+                     OR try_strptime(substr(p[4], 2), '%d/%b/%Y:%H:%M:%S') IS NULL THEN 'bad_time'
+                WHEN NOT (p[10] = '-' OR (regexp_full_match(p[10], '[0-9]+') AND TRY_CAST(p[10] AS BIGINT) IS NOT NULL))
+                     THEN 'bad_bytes'
+           END AS reason
+    FROM split_lines
+)
+SELECT log_file, reason, COUNT(*) AS lines, MIN(value) AS example
+FROM classified WHERE reason IS NOT NULL GROUP BY log_file, reason
+"""

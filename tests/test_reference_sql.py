@@ -24,6 +24,7 @@ CASES = [
     (weblog.cdn_log_parse, weblog.CDN_LOG_PARSE_SQL),
     (weblog.cdn_requests_per_ip, weblog.CDN_REQUESTS_PER_IP_SQL),
     (weblog.cdn_status_traffic, weblog.CDN_STATUS_TRAFFIC_SQL),
+    (weblog.cdn_parse_rejects, weblog.CDN_PARSE_REJECTS_SQL),
     (weblog.cdn_top_ips, weblog.CDN_TOP_IPS_SQL),
     (weblog.cdn_video_unique_ips, weblog.CDN_VIDEO_UNIQUE_IPS_SQL),
     (weblog.cdn_top_videos, weblog.CDN_TOP_VIDEOS_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
     (streams.stream_word_count_per_batch, text.WORD_COUNT_PER_INTERVAL_SQL),
     (people.people_json_scan, people.PEOPLE_JSON_SCAN_SQL),
+    (people.people_malformed_lines, people.PEOPLE_MALFORMED_LINES_SQL),
     (people.people_age_filter, people.PEOPLE_AGE_FILTER_SQL),
     (people.people_json_export, people.PEOPLE_JSON_EXPORT_SQL),
     (people.people_preview, people.PEOPLE_PREVIEW_SQL),
