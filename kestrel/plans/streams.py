@@ -95,3 +95,6 @@ def annual_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL: an ingest keeps every input row, repeats included, values unchanged.
 STREAM_LINE_INGEST_SQL = "SELECT line_id, received_at, value FROM word_lines"
+
+# The custom line source delivers each text line once per occurrence, unchanged.
+STREAM_CUSTOM_SOURCE_SQL = "SELECT value FROM word_lines"

@@ -45,6 +45,7 @@ CASES = [
     (text.rejected_tokens, text.REJECTED_TOKENS_SQL),
     (text.token_validation_summary, text.TOKEN_VALIDATION_SUMMARY_SQL),
     (streams.stream_line_ingest, streams.STREAM_LINE_INGEST_SQL),
+    (streams.stream_custom_source, streams.STREAM_CUSTOM_SOURCE_SQL),
     (streams.stream_word_count_per_batch, text.WORD_COUNT_PER_INTERVAL_SQL),
     (people.people_json_scan, people.PEOPLE_JSON_SCAN_SQL),
     (people.people_malformed_lines, people.PEOPLE_MALFORMED_LINES_SQL),
