@@ -65,7 +65,7 @@ def log_lines(draw):
     return line
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=st.lists(log_lines(), min_size=1, max_size=30))
 def test_log_parse_matches_python(spark, lines):
     df = spark.createDataFrame([("f.log", v) for v in lines], "log_file string, value string")
@@ -149,7 +149,7 @@ def order_lines(draw):
     return line
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=st.lists(order_lines(), min_size=1, max_size=30))
 def test_delimited_reader_matches_python(spark, lines):
     from kestrel.sources.delimited import ORDER_LINE_FIELDS, accepted_rows, parse_delimited

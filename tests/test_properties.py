@@ -14,7 +14,7 @@ from kestrel.operators import quality, text, weblog
 # spaces, tabs, digits, minus and plus signs, letters and an accented letter.
 LINES = st.lists(st.text(alphabet=" \t-+0123456789aAé.", max_size=12), min_size=1, max_size=12)
 
-SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def python_tokens(line: str) -> list[str]:
