@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.rows import rows_where
+
 # Whole-field patterns for numeric text.
 INT_PATTERN = r"\A-?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
@@ -84,13 +86,14 @@ def parse_delimited(lines: DataFrame, fields: tuple[Field, ...], value_col: str
 
 
 def accepted_rows(classified: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    """The typed rows of accepted lines."""
-    return classified.filter(F.col("valid")).select(*[f.name for f in fields])
+    """The typed rows of accepted lines (selected so that each line is split once)."""
+    return rows_where(classified, F.col("valid"), [f.name for f in fields])
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Rejected lines with their raw text and reason."""
-    return classified.filter(~F.col("valid")).select(F.col("raw").alias("value"), "reason")
+    rejected = rows_where(classified, ~F.col("valid"), ["raw", "reason"])
+    return rejected.select(F.col("raw").alias("value"), "reason")
 
 
 def delimited_scan(spark: SparkSession, path: str, fields: tuple[Field, ...]) -> DataFrame:
