@@ -23,12 +23,14 @@ def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Parse the access log once into a typed table plus a quarantine of rejected lines.
 
     One scan writes both, as folders ``status=valid`` and ``status=rejected`` of
-    one table; the valid rows are returned as read back (a partition-pruned read).
+    one table (valid rows also keep their HTTP status); the valid rows are returned
+    as read back (a partition-pruned read).
     """
     out = out_dir or run_dir(spark, "cdn_log_parse")
     classified = weblog.parse_access_log(read_table(spark, tables_dir, "cdn_log"))
     table = classified.select(
         *weblog.PARSED_COLUMNS,
+        "http_status",
         "reason",
         "raw",
         F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
