@@ -102,14 +102,14 @@ def test_relay_from_saved_positions(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("zone,shift", [("UTC", 0), ("Asia/Shanghai", 8)])
-def test_messages_per_hour_match_python(spark, zone, shift):
-    folder = "sf0.001"
+@pytest.mark.parametrize("folder,zone,shift", [("sf0.001", "UTC", 0), ("sf0.001", "Asia/Shanghai", 8), ("sf0.01", "UTC", 0)])
+def test_messages_per_hour_match_python(spark, folder, zone, shift):
     counts = Counter()
     for r in _archive(folder).values():
+        # Values are read as UTF-8 with invalid bytes replaced, as everywhere else in the topic jobs.
         try:
-            doc = json.loads(r["value"].decode("utf-8"))
-        except (UnicodeDecodeError, ValueError):
+            doc = json.loads(r["value"].decode("utf-8", "replace"))
+        except ValueError:
             continue
         if isinstance(doc, dict) and type(doc.get("ts")) is int and -(2**63) <= doc["ts"] < 2**63:
             hour = datetime.fromtimestamp(doc["ts"] / 1000, tz=timezone.utc).hour
