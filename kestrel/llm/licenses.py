@@ -56,7 +56,6 @@ FORMS = (
 )
 
 _KEYWORDS = r"(?i)licen[cs]|all rights reserved|wtfpl|cc0|cc[- ]by"
-_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that always count, as consecutive words.
@@ -133,7 +132,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found = F.flatten(F.transform(lines, lambda line: _detections(_ascii_lower(line))))
     no_found = F.array().cast("array<struct<label:string,confidence:double,start:int,end:int>>")
     scanned = F.struct(
-        F.regexp_count(text, F.lit(_WORD_ANY_CASE)).cast("long").alias("n_words"),
+        F.size(F.array_remove(F.split(text, _BETWEEN_WORDS), "")).cast("long").alias("n_words"),
         F.when(text.rlike(_PHRASE_GATE), F.transform(F.array(words), places)[0]).otherwise(no_places).alias("places"),
         F.when(text.rlike(_KEYWORDS), found).otherwise(no_found).alias("found"),
     )
