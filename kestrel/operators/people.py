@@ -29,8 +29,10 @@ def _json_string(v: Column, path: str) -> Column:
 
 def json_object(value: Column) -> Column:
     """The value parsed as VARIANT when it is exactly one JSON object, else null."""
-    shaped = value.rlike(r"\A\s*\{") & value.rlike(r"\}\s*\z")
-    return F.when(shaped, F.try_parse_json(value))
+    # The parser stops after the first complete value, so a mark behind the object shows whether it was all.
+    marked = F.when(value.rlike(r"\A\s*\{"), F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]'))))
+    alone = (F.try_variant_get(marked, "$[1]", "string") == "end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def parse_people_json(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from kestrel.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 MONEY_SCALE = 6
 
 HEADER_COLUMNS = ["ordernumber", "locationid", "dateid"]
@@ -40,11 +38,9 @@ def join_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(lines, "ordernumber", "inner")
 
 
-def join_calendar(
-    sales: DataFrame, calendar: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Inner equi-join to the calendar on exact ``dateid`` text; the calendar is broadcast when small."""
-    return sales.join(broadcast_if_small(calendar, max_broadcast_rows), "dateid", "inner")
+def join_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Inner equi-join to the calendar on exact ``dateid`` text; Spark broadcasts the calendar if it is small."""
+    return sales.join(calendar, "dateid", "inner")
 
 
 def dated_sales_lines(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -70,14 +66,18 @@ def dated_order_totals(
     line_columns: Sequence[str] = (),
     scale: int = MONEY_SCALE,
 ) -> DataFrame:
-    """Per-order line totals joined to each matching header row and calendar row.
+    """Line totals per order and key columns, times the header and calendar rows that repeat the order's lines.
 
     Summing ``amount_sum`` over these rows equals summing ``amount`` over the full
-    three-way join, since each header row and calendar row repeats the order's lines.
+    three-way join. Repeated headers are counted before the join, so an order with
+    many of them sends one row per task and key, not one per header.
     """
     calendar_part = calendar.select("dateid", *calendar_columns)
     dated = join_calendar(headers.select("ordernumber", "dateid", *header_columns), calendar_part)
-    return dated.join(order_line_totals(lines, line_columns, scale), "ordernumber", "inner")
+    orders = dated.groupBy("ordernumber", *header_columns, *calendar_columns).agg(F.count("*").alias("_copies"))
+    facts = orders.join(order_line_totals(lines, line_columns, scale), "ordernumber", "inner")
+    repeated = (F.col("amount_sum") * F.col("_copies").cast("decimal(20,0)")).cast(DecimalType(38, scale))
+    return facts.withColumn("amount_sum", repeated).drop("_copies")
 
 
 def sales_summary(
@@ -172,16 +172,15 @@ def orders_without_calendar_date(headers: DataFrame, lines: DataFrame, calendar:
     """Distinct (ordernumber, dateid) headers whose date text has no calendar row, with their line count.
 
     Only the lines of those orders are counted: the lines are first semi-joined
-    to the (usually few) missing order numbers, broadcast when their count is
-    checked small, so the full line table is filtered map-side instead of being
-    aggregated whole.
+    to the (usually few) missing order numbers, which Spark broadcasts when they
+    are small, so the full line table need not be aggregated whole.
     """
     missing = (
         headers.select("ordernumber", "dateid")
-        .join(broadcast_if_small(calendar.select("dateid")), "dateid", "left_anti")
+        .join(calendar.select("dateid"), "dateid", "left_anti")
         .distinct()
     )
-    wanted = broadcast_if_small(missing.select("ordernumber").distinct())
+    wanted = missing.select("ordernumber").distinct()
     line_rows = (
         lines.select("ordernumber")
         .join(wanted, "ordernumber", "left_semi")
@@ -202,7 +201,7 @@ def orphan_order_lines(headers: DataFrame, lines: DataFrame, scale: int = MONEY_
     totals = lines.groupBy("ordernumber").agg(
         F.count(F.lit(1)).alias("line_rows"), F.sum(money(F.col("amount"), scale)).alias("total_amount")
     )
-    return totals.join(headers.select("ordernumber"), "ordernumber", "left_anti").select(
+    return totals.join(headers.select("ordernumber").distinct(), "ordernumber", "left_anti").select(
         "ordernumber", "line_rows", F.col("total_amount").cast("double").alias("total_amount")
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.messages import relay_message, utf8_text
 from kestrel.functions.time import epoch_millis_wall_time, hour_of_day
-from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.people import json_object
 from kestrel.operators.rows import rows_where
 
@@ -112,11 +111,10 @@ def start_offsets(
 def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
-    ``starts`` holds one row per partition, so it is broadcast once its size is
-    checked. A partition that has no start row (it appeared later) is read from
+    ``starts`` holds one row per partition, so Spark broadcasts it. A partition that has no start row (it appeared later) is read from
     its first record.
     """
-    bounds = broadcast_if_small(starts.select("partition", F.col("start_offset").alias("_start")))
+    bounds = starts.select("partition", F.col("start_offset").alias("_start"))
     return (
         records.join(bounds, "partition", "left")
         .filter(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0)))
@@ -130,10 +128,11 @@ def consumer_lag(records: DataFrame, saved: DataFrame) -> DataFrame:
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("end_offset"))
     pending = (
         records.select("topic", "partition", "offset")
-        .join(broadcast_if_small(saved_rows), ["topic", "partition"], "inner")
+        .distinct()
+        .join(saved_rows, ["topic", "partition"], "inner")
         .filter(F.col("offset") >= F.col("saved_offset"))
         .groupBy("group_id", "topic", "partition")
-        .agg(F.countDistinct("offset").alias("pending_records"))
+        .agg(F.count("*").alias("pending_records"))
     )
     return (
         saved_rows.join(ends, ["topic", "partition"], "left")

@@ -13,7 +13,7 @@ from kestrel.operators import routing
 from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
-ROUTED_SCHEMA = "ordernumber string, locationid string, dateid string, bucket int"
+ROUTED_SCHEMA = "ordernumber string, locationid string, dateid string, status string, bucket int"
 
 
 def route_orders_by_key_suffix(
@@ -31,7 +31,7 @@ def route_orders_by_key_suffix(
     routed = routing.route_by_key_suffix(read_table(spark, tables_dir, "stock_orders"), n)
     status = F.when(F.col("bucket").isNotNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     routed.withColumn("status", status).write.partitionBy("status", "bucket").parquet(out)
-    return spark.read.schema(ROUTED_SCHEMA).parquet(f"{out}/status=accepted")
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out).where("status = 'accepted'").drop("status")
 
 
 def bucket_profile(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import sales
-from kestrel.operators.joins import DEFAULT_BROADCAST_ROWS
 from kestrel.operators.sql import register_views, sql_query
 from kestrel.session import run_dir
 from kestrel.sources.delimited import (
@@ -34,7 +33,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 # The yearly report through SQL over the three named views. Lines are summed per
-# order before the join; the calendar hint is added only when its size is checked.
+# order and repeated headers counted before the two meet.
 ANNUAL_SALES_SPARK_SQL = """
 WITH line_totals AS (
     SELECT ordernumber, SUM(CAST(amount AS DECIMAL(38, {scale}))) AS amount_sum
@@ -42,12 +41,13 @@ WITH line_totals AS (
     GROUP BY ordernumber
 ),
 dated_orders AS (
-    SELECT {hint} a.ordernumber, c.theyear
+    SELECT a.ordernumber, c.theyear, CAST(COUNT(*) AS DECIMAL(20, 0)) AS copies
     FROM stock_orders a JOIN stock_dates c ON a.dateid = c.dateid
+    GROUP BY a.ordernumber, c.theyear
 )
 SELECT d.theyear AS theyear,
        COUNT(DISTINCT d.ordernumber) AS order_count,
-       CAST(SUM(t.amount_sum) AS DOUBLE) AS total_amount
+       CAST(SUM(t.amount_sum * d.copies) AS DOUBLE) AS total_amount
 FROM dated_orders d JOIN line_totals t ON d.ordernumber = t.ordernumber
 GROUP BY d.theyear
 ORDER BY d.theyear
@@ -58,9 +58,7 @@ def annual_sales(spark: SparkSession, tables_dir: str, scale: int = sales.MONEY_
     """Distinct orders and total line amount per calendar year, sorted by year (the flagship report)."""
     headers, lines, calendar = _inputs(spark, tables_dir)
     register_views({"stock_orders": headers, "stock_details": lines, "stock_dates": calendar})
-    small = calendar.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-    text = ANNUAL_SALES_SPARK_SQL.format(scale=int(scale), hint="/*+ BROADCAST(c) */" if small else "")
-    return sql_query(spark, text)
+    return sql_query(spark, ANNUAL_SALES_SPARK_SQL.format(scale=int(scale)))
 
 
 def annual_sales_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +124,7 @@ def delimited_text_ingest(
     status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected"))
     table = classified.select(*[f.name for f in fields], "reason", "raw", status.alias("status"))
     table.write.partitionBy("status").parquet(out)
-    return accepted_rows(spark.read.parquet(out).withColumn("valid", F.col("status") == F.lit("valid")), fields)
+    return accepted_rows(spark.read.schema(table.schema).parquet(out).withColumn("valid", F.col("status") == F.lit("valid")), fields)
 
 
 def order_line_text_ingest(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str, source: str = "tabl
     out = run_dir(spark, "stream_line_ingest")
     stream = line_stream(spark, source, path=tables_dir)
     line_jobs.start_line_ingest(stream, f"{out}/lines", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/lines")
+    return spark.read.schema(stream.schema).parquet(f"{out}/lines")
 
 
 def stream_custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
         options={"format": "parquet", "column": "value"},
     )
     line_jobs.start_line_ingest(stream, f"{out}/lines", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/lines")
+    return spark.read.schema(stream.schema).parquet(f"{out}/lines")
 
 
 def stream_word_count_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

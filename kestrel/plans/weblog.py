@@ -36,7 +36,7 @@ def cdn_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
     table.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).filter(F.col("status") == F.lit("valid")).select(*weblog.PARSED_COLUMNS)
+    return spark.read.schema(table.schema).parquet(out).filter(F.col("status") == F.lit("valid")).select(*weblog.PARSED_COLUMNS)
 
 
 def cdn_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """``linefeed``: a user-defined streaming source of UTF-8 text lines that reconnects on failure.
 
 The source watches a folder (any filesystem pyarrow can open: local, HDFS, S3...)
-for files that match a pattern. Its offset is the number of chunks seen so far,
-where a chunk is a whole text file or one row group of a Parquet file, taken in
-order of modification time. Each micro-batch reads its new chunks in parallel,
-one input partition per chunk, on the executors. A read that fails with an I/O
-error reconnects with exponential backoff and resumes after the rows it already
-produced, so a flaky upstream neither loses nor repeats lines.
-
-Files must be complete when they appear (write elsewhere, then move into the
-folder) and land in modification-time order; the query checkpoint records the
-chunk offsets, so a restarted query continues where it stopped.
+for files that match a pattern, and looks one level into matching folders. Its offset
+names the files seen so far, so files may land in any order, share a modification
+time or be removed once they are read. Each micro-batch reads its new files in
+parallel on the executors, a whole text file or one row group of a Parquet file per
+input partition. A read that fails with an I/O error reconnects with exponential
+backoff and resumes after the rows it already produced, so a flaky upstream neither
+loses nor repeats lines.
+
+Files must be complete when they appear (write elsewhere, then move into the folder).
+The query checkpoint records the names, so a restarted query continues where it
+stopped; move read files away now and then to keep the list short.
 
 Options: ``path`` (folder), ``pattern`` (file-name glob, default ``*``),
 ``format`` ('text' or 'parquet'), ``column`` (the Parquet column holding the
@@ -100,39 +101,38 @@ class LineFeedReader(DataSourceStreamReader):
         self.column = options.get("column", "value")
         self.retries = int(options.get("retries", "5"))
         self.delay = float(options.get("retryDelay", "0.5"))
-        self._known: dict[str, list[LineChunk]] = {}
 
-    def _chunks(self) -> list[LineChunk]:
+    def _files(self) -> list[str]:
         from pyarrow import fs
 
         filesystem, root = _filesystem(self.path)
-        infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False, allow_not_found=True))
-        files = sorted(
-            (i for i in infos if i.type == fs.FileType.File and fnmatch.fnmatch(i.base_name, self.pattern)),
-            key=lambda i: (i.mtime_ns or 0, i.path),
-        )
-        chunks: list[LineChunk] = []
-        for info in files:
-            full = info.path if "://" not in self.path else f"{self.path}/{info.base_name}"
-            if full not in self._known:
-                if self.format == "parquet":
-                    import pyarrow.parquet as pq
-
-                    groups = pq.ParquetFile(info.path, filesystem=filesystem).num_row_groups
-                    self._known[full] = [LineChunk(full, g) for g in range(groups)]
-                else:
-                    self._known[full] = [LineChunk(full, -1)]
-            chunks.extend(self._known[full])
-        return chunks
+
+        def listed(folder: str) -> list[fs.FileInfo]:
+            found = filesystem.get_file_info(fs.FileSelector(folder, recursive=False, allow_not_found=True))
+            return [i for i in found if not i.base_name.startswith(("_", "."))]
+
+        matching = [i for i in listed(root) if fnmatch.fnmatch(i.base_name, self.pattern)]
+        inside = [i for folder in matching if folder.type == fs.FileType.Directory for i in listed(folder.path)]
+        paths = sorted(i.path for i in [*matching, *inside] if i.type == fs.FileType.File)
+        return [self.path + path[len(root) :] for path in paths]
+
+    def _chunks(self, path: str) -> list[LineChunk]:
+        if self.format != "parquet":
+            return [LineChunk(path, -1)]
+        import pyarrow.parquet as pq
+
+        filesystem, local = _filesystem(path)
+        return [LineChunk(path, g) for g in range(pq.ParquetFile(local, filesystem=filesystem).num_row_groups)]
 
     def initialOffset(self) -> dict:
-        return {"chunk": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"chunk": len(self._chunks())}
+        return {"files": self._files()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return list(self._chunks()[int(start["chunk"]) : int(end["chunk"])])
+        read = set(start["files"])
+        return [chunk for path in end["files"] if path not in read for chunk in self._chunks(path)]
 
     def read(self, partition: LineChunk) -> Iterator:
         column = self.column

@@ -111,15 +111,16 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in ``folder``.
 
-    ``file_glob`` selects the table's files among others in the folder; it
-    defaults to ``<name>.parquet``, the single-file layout, and can be set to
-    ``"*.parquet"`` for a folder that receives only this table. Spark's file
-    source remembers which files it has read in the query checkpoint, so a
-    restarted query picks up only files that arrived since.
+    The table is ``<name>.parquet``, one file or a folder of part files. With
+    ``file_glob``, all matching files of ``folder`` are read instead, as for a
+    landing folder that receives only this table. Spark's file source remembers
+    which files it has read in the query checkpoint, so a restarted query picks
+    up only files that arrived since.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option(
-        "pathGlobFilter", file_glob or f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Braces make the path a pattern, which matches a single file as well as a folder.
+    return reader.parquet(folder if file_glob else f"{folder.rstrip('/')}/{{{name}}}.parquet")
