@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import read_table, stored
@@ -94,8 +95,7 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.R
             yield batch.slice(first, rows)
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    parts = _Parts(percent)
+def _set_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         sets = list(_shingle_sets(batch.column("text"), words))
         yield pa.RecordBatch.from_arrays(
@@ -103,16 +103,28 @@ def _set_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                 batch.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_identity(s) for s in sets], pa.int64()),
-                _list_array([parts(s) for s in sets]),
             ],
-            names=["doc_id", "n_shingles", "set_id", "parts"],
+            names=["doc_id", "n_shingles", "set_id"],
         )
 
 
+def _part_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The parts of each different set; of equal sets, a task sends one."""
+    parts = _Parts(percent)
+    sent: set[int] = set()
+    for batch in _slices(batches):
+        new = {i: s for s in _shingle_sets(batch.column("text"), words) if (i := _identity(s)) not in sent}
+        sent.update(new)
+        lists = _list_array([parts(s) for s in new.values()])
+        yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), lists], names=["set_id", "parts"])
+
+
 def _member_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         sets = list(_shingle_sets(batch.column("text"), words))
-        rows = pa.RecordBatch.from_arrays([batch.column("set_id"), _list_array(sets)], names=["set_id", "shingles"])
+        rows = pa.RecordBatch.from_arrays(
+            [batch.column("set_id"), batch.column("places"), _list_array(sets)], names=["set_id", "places", "shingles"]
+        )
         # Of several texts under one id, only that of the wanted set counts.
         yield rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
 
@@ -161,11 +173,16 @@ def _group_comparison(percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def _visits(sets: DataFrame) -> DataFrame:
+def _visits(parts: DataFrame) -> DataFrame:
     """Which groups each set must be compared with: set_id, group."""
-    tokens = sets.select("set_id", F.explode("parts").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    tokens = stored(tokens.join(shared.select("token", "first"), "token").distinct(), "shared-tokens")
+    same = Window.partitionBy("token")
+    tokens = (
+        parts.select("set_id", F.explode("parts").alias("token"))
+        .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
+        .where("first < last")
+        .select("set_id", "token", "first")
+    )
+    tokens = stored(tokens.distinct(), "shared-tokens")
     groups = tokens.groupBy("set_id").agg(F.min("first").alias("group"))
     matrix = tokens.join(groups, "set_id").select("token", "group").distinct()
     overlap = tokens.join(matrix, "token").groupBy("set_id", "group").agg(F.count("*").alias("tokens"))
@@ -184,19 +201,15 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     """
     texts = docs.select("doc_id", "text")
     sets = stored(
-        texts.mapInArrow(
-            partial(_set_rows, words=words, percent=percent), "doc_id long, n_shingles long, set_id long, parts array<long>"
-        ),
-        "shingle-sets",
+        texts.mapInArrow(partial(_set_rows, words=words), "doc_id long, n_shingles long, set_id long"), "shingle-sets"
     )
     named = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    visits = stored(_visits(named), "group-visits")
-    wanted = firsts.join(visits.select("set_id").distinct(), "set_id")
-    members = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
-        partial(_member_rows, words=words), "set_id long, shingles array<long>"
-    ).dropDuplicates(["set_id"])
+    parts = texts.where("doc_id IS NOT NULL").select("text").mapInArrow(
+        partial(_part_rows, words=words, percent=percent), "set_id long, parts array<long>"
+    )
+    visits = stored(_visits(parts), "group-visits")
     # A large group is cut into blocks, and each pair of blocks is compared in a task of its own.
     blocks = visits.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")).where("group IS NOT NULL")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
@@ -206,8 +219,14 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("set_id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
+    # Texts meet all places of their set at once, so the long lists of shingles move only to be compared.
+    places = placed.groupBy("set_id").agg(F.collect_list(F.struct("group", "low", "high")).alias("places"))
+    members = texts.join(firsts.join(places, "set_id").hint("shuffle_hash"), "doc_id").mapInArrow(
+        partial(_member_rows, words=words),
+        "set_id long, places array<struct<group:long,low:int,high:int>>, shingles array<long>",
+    )
     links = (
-        members.join(placed, "set_id")
+        members.select("set_id", "shingles", F.inline("places"))
         .groupBy("group", "low", "high")
         .applyInArrow(_group_comparison(percent), "a long, b long")
     )
@@ -227,8 +246,10 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     Rows without an id and texts without words stay. Of repeated rows with the smallest id one stays.
     """
     spare = link_near_duplicates(docs, words=words, percent=percent).where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(spare, "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    kept = rows.join(spare, "doc_id", "left_anti").withColumn("copy", copy)
+    return kept.where("copy = 1 OR doc_id IS NULL").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
