@@ -26,6 +26,8 @@ from kestrel.llm.textscan import U64, Spans, find_words, mix, text_chunks, word_
 _RANGE = 1.4
 # At most about this many sets are compared with as many others in one task.
 _BLOCK = 2000
+# So many times a set is cut anew before its empty parts count as well.
+_CUTTINGS = 6
 
 
 def _shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -50,7 +52,15 @@ def _identity(shingles: np.ndarray) -> int:
 
 
 class _Parts:
-    """Cuts sets into parts so that sets within ``percent`` similarity share at least one."""
+    """Cuts sets into parts so that sets within ``percent`` similarity share at least one.
+
+    Within the threshold two sets differ in ``differing`` shingles at most, so of ``differing + spare`` parts
+    they agree in ``spare`` or more. Where a set has fewer empty parts than that, one of these parts has
+    shingles in it, and its hash finds the pair. Empty parts are the same in unrelated sets; a set with too
+    many is cut anew by other hashes, as its partner then is too.
+
+    Calling it gives the parts, and how many of them a similar set has at least.
+    """
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
@@ -59,28 +69,54 @@ class _Parts:
         self.lows = [1]
         while self.lows[-1] < 1 << 40:
             self.lows.append(int(self.lows[-1] * step) + 1)
-
-    def _of_range(self, shingles: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
-        most = 2 * (self.lows[k + 1] - 1)
-        differing = most * (100 - self.percent) // (100 + self.percent)
+        self.spares = [self._spare(k) for k in range(len(self.lows) - 1)]
+
+    def _differing(self, k: int) -> int:
+        return 2 * (self.lows[k + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+
+    def _spare(self, k: int) -> int:
+        """A little more than the empty parts that the smallest sets of range ``k`` are likely to have."""
+        differing, smallest, spare = self._differing(k), self.lows[k] * self.percent / 100, 2
+        for _ in range(50):
+            count = differing + spare
+            empty = count * (1 - 1 / count) ** smallest
+            wanted = int(empty + 2 * empty**0.5) + 1
+            if wanted <= spare or count > 2 * differing + 8:
+                break
+            spare = wanted
+        return spare
+
+    def _of_range(self, shingles: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+        differing, spare = self._differing(k), self.spares[k]
         if not differing:
-            return shingles[:0]  # only equal sets are similar here
-        # Sets within the threshold differ in ``differing`` shingles at most, so two parts or more agree.
-        count = differing + 2
+            return shingles[:0], spare  # only equal sets are similar here
+        count = differing + spare
         cuts = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
-        ends = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
-        parts = mix(sums[ends[1:]] - sums[ends[:-1]] + mix(np.arange(count, dtype=np.uint64) + U64(k << 40)))
-        filled = ends[1:] > ends[:-1]
-        # One empty part in common never decides; two may.
-        return parts if count - filled.sum() > 1 else parts[filled]
-
-    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        found = []
+        for cutting in range(_CUTTINGS):
+            if cutting:
+                shingles = np.sort(mix(shingles + U64(cutting)))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+            ends = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
+            place = mix(np.arange(count, dtype=np.uint64) + U64((k << 40) + (cutting << 32)))
+            parts = mix(sums[ends[1:]] - sums[ends[:-1]] + place)
+            filled = ends[1:] > ends[:-1]
+            found.append(parts[filled])
+            empty = count - int(filled.sum())
+            if empty < spare:
+                break
+        else:
+            found.append(parts[~filled])
+        # A partner may have stopped at an earlier cutting, where one part in common is certain.
+        return np.concatenate(found), spare - empty if len(found) == 1 else 1
+
+    def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
         if not len(shingles):
-            return shingles
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+            return shingles, 1
         own = int(np.searchsorted(self.lows, len(shingles), side="right")) - 1
         largest = int(np.searchsorted(self.lows, len(shingles) * 100 // self.percent, side="right")) - 1
-        return np.concatenate([self._of_range(shingles, sums, k) for k in range(own, largest + 1)])
+        parts, shared = zip(*[self._of_range(shingles, k) for k in range(own, largest + 1)])
+        return np.concatenate(parts), min(shared)
 
 
 def _list_array(values: list[np.ndarray]) -> pa.Array:
@@ -115,8 +151,11 @@ def _part_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
     for batch in _slices(batches):
         new = {i: s for s in _shingle_sets(batch.column("text"), words) if (i := _identity(s)) not in sent}
         sent.update(new)
-        lists = _list_array([parts(s) for s in new.values()])
-        yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), lists], names=["set_id", "parts"])
+        cut = [parts(s) for s in new.values()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(new, pa.int64()), pa.array([n for _, n in cut], pa.int32()), _list_array([p for p, _ in cut])],
+            names=["set_id", "least", "parts"],
+        )
 
 
 def _member_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -174,19 +213,22 @@ def _group_comparison(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _visits(parts: DataFrame) -> DataFrame:
-    """Which groups each set must be compared with: set_id, group."""
+    """Which groups each set must be compared with: set_id, group.
+
+    A set must share as many tokens with a group's union as it would at least with a similar member.
+    """
     same = Window.partitionBy("token")
     tokens = (
-        parts.select("set_id", F.explode("parts").alias("token"))
+        parts.select("set_id", "least", F.explode("parts").alias("token"))
         .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
         .where("first < last")
-        .select("set_id", "token", "first")
+        .select("set_id", "least", "token", "first")
     )
     tokens = stored(tokens.distinct(), "shared-tokens")
     groups = tokens.groupBy("set_id").agg(F.min("first").alias("group"))
     matrix = tokens.join(groups, "set_id").select("token", "group").distinct()
-    overlap = tokens.join(matrix, "token").groupBy("set_id", "group").agg(F.count("*").alias("tokens"))
-    return overlap.where("tokens >= 1").select("set_id", "group")
+    overlap = tokens.join(matrix, "token").groupBy("set_id", "group", "least").agg(F.count("*").alias("tokens"))
+    return overlap.where("tokens >= least").select("set_id", "group")
 
 
 def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,7 +249,7 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     parts = texts.where("doc_id IS NOT NULL").select("text").mapInArrow(
-        partial(_part_rows, words=words, percent=percent), "set_id long, parts array<long>"
+        partial(_part_rows, words=words, percent=percent), "set_id long, least int, parts array<long>"
     )
     visits = stored(_visits(parts), "group-visits")
     # A large group is cut into blocks, and each pair of blocks is compared in a task of its own.
@@ -221,7 +263,8 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     )
     # Texts meet all places of their set at once, so the long lists of shingles move only to be compared.
     places = placed.groupBy("set_id").agg(F.collect_list(F.struct("group", "low", "high")).alias("places"))
-    members = texts.join(firsts.join(places, "set_id").hint("shuffle_hash"), "doc_id").mapInArrow(
+    wanted = stored(firsts.join(places, "set_id"), "compared-sets")
+    members = texts.join(wanted, "doc_id").mapInArrow(
         partial(_member_rows, words=words),
         "set_id long, places array<struct<group:long,low:int,high:int>>, shingles array<long>",
     )
@@ -245,11 +288,16 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
 
     Rows without an id and texts without words stay. Of repeated rows with the smallest id one stays.
     """
-    spare = link_near_duplicates(docs, words=words, percent=percent).where("component_id < doc_id").select("doc_id").distinct()
+    of_id = link_near_duplicates(docs, words=words, percent=percent).where("doc_id IS NOT NULL").groupBy("doc_id")
+    # The few ids with something to drop; all other rows pass without a shuffle of their texts.
+    decided = stored(
+        of_id.agg(F.max(F.col("component_id") < F.col("doc_id")).alias("spare"), F.count("*").alias("copies")).where("spare OR copies > 1"),
+        "spare-documents",
+    )
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = rows.join(spare, "doc_id", "left_anti").withColumn("copy", copy)
-    return kept.where("copy = 1 OR doc_id IS NULL").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    repeated = rows.join(decided.where("NOT spare"), "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1")
+    return rows.join(decided, "doc_id", "left_anti").select("row.*").union(repeated.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
