@@ -51,9 +51,11 @@ def write_buckets(accepted: DataFrame, path: str, mode: str = "errorifexists") -
 
 def bucket_profile(spark: SparkSession, accepted: DataFrame, n: int, key: str = "ordernumber") -> DataFrame:
     """One row per bucket 0..n-1, empty buckets included: rows, distinct keys, smallest and largest key."""
-    stats = accepted.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct(key).alias("distinct_keys"),
+    # Counting rows per key first leaves one row per key for the text minimum and maximum, which need a sort.
+    per_key = accepted.groupBy("bucket", key).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = per_key.groupBy("bucket").agg(
+        F.sum("_rows").alias("row_count"),
+        F.count(key).alias("distinct_keys"),
         F.min(key).alias("min_key"),
         F.max(key).alias("max_key"),
     )

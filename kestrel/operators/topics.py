@@ -22,21 +22,15 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == F.lit(topic))
 
 
-def distinct_records(records: DataFrame, repeats_within: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once.
 
-    On a stream the seen record ids are kept in the query's state store, all of
-    them by default. When repeated deliveries are known to arrive within a delay
-    of the original (``repeats_within``, e.g. '2 hours' of record timestamp), the
-    ids are kept only that long instead; records older than that bound are then
-    dropped as late, so use it only where the bound holds. On a table, where
+    On a stream all seen record ids are kept in the query's state store. On a table, where
     repeated deliveries of a record are identical rows, whole rows are
     de-duplicated: a hash aggregate on all columns, which avoids the sort that
     keeping the first value per id would need for binary columns.
     """
     if records.isStreaming:
-        if repeats_within:
-            return records.withWatermark("timestamp", repeats_within).dropDuplicatesWithinWatermark(RECORD_KEY)
         return records.dropDuplicates(RECORD_KEY)
     return records.distinct()
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Processing-time interval of every streaming job unless told otherwise.
@@ -25,6 +26,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={int(batch_id)}")
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None where nothing has been written yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     """Wait for an ``available_now`` run to drain its input; return a continuous query as it is."""
     if available_now:

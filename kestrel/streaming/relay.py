@@ -15,23 +15,20 @@ published twice there (at-least-once), as with any Kafka producer.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.messages import relay_message
 from kestrel.operators.topics import decode_records, distinct_records, offset_ranges
-from kestrel.streaming.common import BATCH_INTERVAL, finish, with_trigger, write_batch
+from kestrel.streaming.common import BATCH_INTERVAL, finish, read_written, with_trigger, write_batch
 
 SINKS = ("archive", "kafka")
 
 
-def relay_records(
-    records: DataFrame, *, keyed: bool = False, dedupe: bool = True, repeats_within: str | None = None
-) -> DataFrame:
+def relay_records(records: DataFrame, *, keyed: bool = False, dedupe: bool = True) -> DataFrame:
     """``partition, offset[, key], value`` where value is the relay message of each distinct record."""
-    source = distinct_records(records, repeats_within) if dedupe else records
+    source = distinct_records(records) if dedupe else records
     decoded = decode_records(source)
     key = [F.col("key")] if keyed else []
     return decoded.select(
@@ -39,16 +36,6 @@ def relay_records(
     )
 
 
-def _read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The rows a batch wrote to ``path/batch_id=<id>``, or None when there are none."""
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(f"{path}/batch_id={int(batch_id)}")
-    except AnalysisException:
-        return None
-
-
 def _previous_ends(spark: SparkSession, audit_dir: str, batch_id: int) -> DataFrame | None:
     """Per partition, where the ranges recorded before ``batch_id`` end.
 
@@ -56,12 +43,11 @@ def _previous_ends(spark: SparkSession, audit_dir: str, batch_id: int) -> DataFr
     partition ever read), so a batch reads only its predecessor's map; the whole
     audit is scanned only when that map is missing.
     """
-    positions = _read_version(spark, f"{audit_dir}/_positions", batch_id - 1)
+    positions = read_written(spark, f"{audit_dir}/_positions/batch_id={batch_id - 1}", "partition int, until_offset bigint")
     if positions is not None:
         return positions.select("partition", F.col("until_offset").alias("_previous_until"))
-    try:
-        audit = spark.read.parquet(audit_dir)
-    except AnalysisException:
+    audit = read_written(spark, audit_dir, "partition int, until_offset bigint, batch_id bigint")
+    if audit is None:
         return None
     return (
         audit.filter(F.col("batch_id") < F.lit(batch_id))
@@ -74,7 +60,9 @@ def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int) -> None:
     """Record this batch's offset range per partition read, replacing a replayed batch's rows.
 
     A partition's range starts where its previous batch's range ended, so the
-    ranges of consecutive batches meet without holes even across offset gaps;
+    ranges of consecutive batches meet without holes even across offset gaps, and
+    never overlap: records that arrive late, below that end, are counted in
+    ``records`` but don't move the range back;
     partitions the batch did not read get no row. The per-partition end map is
     kept beside the audit (``_positions``, ignored by readers of the audit), so
     the work per batch does not grow with the number of earlier batches.
@@ -84,8 +72,8 @@ def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int) -> None:
     if previous is not None:
         ranges = ranges.join(previous, "partition", "left").select(
             "partition",
-            F.least("from_offset", F.coalesce("_previous_until", "from_offset")).alias("from_offset"),
-            "until_offset",
+            F.coalesce("_previous_until", "from_offset").alias("from_offset"),
+            F.greatest("_previous_until", "until_offset").alias("until_offset"),
             "records",
         )
     # One row per partition read in this batch, so keeping it for two writes is cheap.
@@ -126,7 +114,6 @@ def start_relay(
     target_dir: str | None = None,
     keyed: bool = False,
     dedupe: bool = True,
-    repeats_within: str | None = None,
     audit_dir: str | None = None,
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
@@ -137,13 +124,11 @@ def start_relay(
     target topic as Parquet under ``target_dir/target_topic``. ``keyed`` sends
     the source key with each record (otherwise no key). ``dedupe`` drops repeated
     deliveries of a record (needed for archives; a Kafka source never repeats an
-    offset); ``repeats_within`` bounds its state, see
-    ``kestrel.operators.topics.distinct_records``. ``audit_dir`` also records
-    per-batch offset ranges.
+    offset). ``audit_dir`` also records per-batch offset ranges.
     """
     if sink not in SINKS:
         raise ValueError(f"unknown sink {sink!r}; choose one of {SINKS}")
-    relayed = relay_records(records, keyed=keyed, dedupe=dedupe, repeats_within=repeats_within)
+    relayed = relay_records(records, keyed=keyed, dedupe=dedupe)
     out_columns = ["key", "value"] if keyed else ["value"]
     target_path = f"{target_dir}/{target_topic}" if sink == "archive" else None
 
@@ -175,8 +160,6 @@ def start_relay(
 def archived_topic(spark: SparkSession, target_dir: str, target_topic: str, keyed: bool = False) -> DataFrame:
     """The records an archive-sink relay has published to ``target_topic``."""
     columns = ["key", "value"] if keyed else ["value"]
-    try:
-        return spark.read.parquet(f"{target_dir}/{target_topic}").select(*columns)
-    except AnalysisException:
-        schema = "key string, value string" if keyed else "value string"
-        return spark.createDataFrame([], schema)
+    schema = "key string, value string" if keyed else "value string"
+    written = read_written(spark, f"{target_dir}/{target_topic}", schema)
+    return spark.createDataFrame([], schema) if written is None else written.select(*columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from kestrel.operators.sales import MONEY_SCALE, join_calendar, money
 from kestrel.operators.weblog import hourly_traffic, parse_access_log, rejected_log, valid_log
-from kestrel.streaming.common import BATCH_INTERVAL, finish, with_trigger, write_batch
+from kestrel.streaming.common import BATCH_INTERVAL, finish, read_written, with_trigger, write_batch
 
 
 def start_hourly_traffic(
@@ -59,14 +58,7 @@ def start_hourly_traffic(
 
 
 def _report_version(spark: SparkSession, report_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.schema("hour int, total_bytes bigint, requests bigint").parquet(
-            f"{report_dir}/batch_id={int(batch_id)}"
-        )
-    except AnalysisException:
-        return None
+    return read_written(spark, f"{report_dir}/batch_id={int(batch_id)}", "hour int, total_bytes bigint, requests bigint")
 
 
 def start_annual_sales(
@@ -118,9 +110,8 @@ def start_annual_sales(
 
 def report_table(spark: SparkSession, report_dir: str, schema: str) -> DataFrame:
     """The newest version of a report written by a streaming report job (empty before its first batch)."""
-    try:
-        versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(report_dir)
-    except AnalysisException:
+    versions = read_written(spark, report_dir, f"{schema}, batch_id bigint")
+    if versions is None:
         return spark.createDataFrame([], schema)
     newest = versions.agg(F.max("batch_id").alias("batch_id"))
     columns = [c.split()[0] for c in schema.split(",")]

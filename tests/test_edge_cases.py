@@ -72,11 +72,11 @@ def test_delimited_lines(spark):
     assert bad["A1,3,SKU3,1,1.0"].startswith("fewer than")
     assert bad["A1, 4,SKU4,1,1.0,1.0"] == "bad rownum"
     assert bad["A1,5,SKU5,,1.0,1.0"] == "bad number"
-    header = spark.createDataFrame([("BYSL1,ZHAO,2007-8-23",)], "value string")
-    assert parse_delimited(header, ORDER_HEADER_FIELDS).first().dateid == "2007-8-23"
-    cal = spark.createDataFrame([("2003-1-1,200301,2003,1,1,3,1,1,1,1",)], "value string")
+    header = spark.createDataFrame([("Q-17,harbour,2011-4-9",)], "value string")
+    assert parse_delimited(header, ORDER_HEADER_FIELDS).first().dateid == "2011-4-9"
+    cal = spark.createDataFrame([("2016-9-5,201609,2016,9,5,1,36,3,25,1",)], "value string")
     row = parse_delimited(cal, CALENDAR_FIELDS).first()
-    assert row.valid and row.theyear == 2003 and row.halfmonth == 1
+    assert row.valid and row.theyear == 2016 and row.halfmonth == 1
 
 
 def _sales_inputs(spark):
@@ -117,8 +117,11 @@ def test_annual_sales_joins_and_multiplies(spark):
     assert by_location == {(2007, "L1"): 1, (2008, "L2"): 1, (2008, None): 1}
 
 
-def test_calendar_join_is_broadcast(spark):
+def test_calendar_join_is_broadcast(spark, scratch):
     headers, lines, calendar = _sales_inputs(spark)
+    # Spark knows the size of a stored table, not that of rows made in memory.
+    calendar.write.parquet(f"{scratch}/calendar")
+    calendar = spark.read.schema(calendar.schema).parquet(f"{scratch}/calendar")
     plan = sales.annual_sales(headers, lines, calendar)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
@@ -265,17 +268,17 @@ def test_text_and_json_files_round_trip(spark, scratch):
     os.makedirs(folder)
     # Made-up JSON lines for the test; the third line is deliberately cut short.
     with open(f"{folder}/people.json", "w", encoding="utf-8") as f:
-        f.write('{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Jus\n{"age":19,"name":"Justin"}\n')
+        f.write('{"name":"Oriel"}\n{"name":"Tamsin", "age":47}\n{"name":"Wen\n{"age":12,"name":"Bao"}\n')
     assert text_scan(spark, folder).count() == 4
     scanned = json_scan(spark, folder, "name string, age bigint")
     rows = sorted((r.name, r.age) for r in json_rows(scanned).collect())
-    assert rows == [("Andy", 30), ("Justin", 19), ("Michael", None)]
-    assert [r.value for r in json_rejects(scanned).collect()] == ['{"name":"Jus']
+    assert rows == [("Bao", 12), ("Oriel", None), ("Tamsin", 47)]
+    assert [r.value for r in json_rejects(scanned).collect()] == ['{"name":"Wen']
     inferred = json_rows(json_scan(spark, folder))
     assert {"age", "name"} <= set(inferred.columns)
     json_sink(json_rows(scanned).filter("age > 20"), f"{scratch}/out")
     back = spark.read.schema("name string, age bigint").json(f"{scratch}/out").collect()
-    assert [(r.name, r.age) for r in back] == [("Andy", 30)]
+    assert [(r.name, r.age) for r in back] == [("Tamsin", 47)]
 
 
 def test_generic_preview_filters_and_schema(spark):

@@ -184,20 +184,29 @@ def test_relay_runs_on_its_five_second_trigger(spark, scratch):
     assert got == ["key:k1 value:v1", "key:k2 value:v2"]
 
 
-def test_bounded_de_duplication_drops_close_repeats(spark, scratch):
+def test_de_duplication_holds_across_restarts(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, [record(0, 1, b"k", b"v1", minute=0), record(0, 1, b"k", b"v1", minute=0)], TOPIC_RECORD_SCHEMA, landing, "p0")
     source = topic_stream(spark, "src", "archive", archive_dir=f"{landing}/*", archive_glob="*.parquet")
     start_relay(source, f"{scratch}/ck", target_topic="dst", sink="archive", target_dir=f"{scratch}/topics",
-                repeats_within="1 hour", available_now=True)
+                available_now=True)
     land(spark, [record(0, 1, b"k", b"v1", minute=0), record(0, 2, b"k", b"v2", minute=5)], TOPIC_RECORD_SCHEMA, landing, "p1")
     source = topic_stream(spark, "src", "archive", archive_dir=f"{landing}/*", archive_glob="*.parquet")
     start_relay(source, f"{scratch}/ck", target_topic="dst", sink="archive", target_dir=f"{scratch}/topics",
-                repeats_within="1 hour", available_now=True)
+                available_now=True)
     got = sorted(r.value for r in archived_topic(spark, f"{scratch}/topics", "dst").collect())
     assert got == ["key:k value:v1", "key:k value:v2"]
 
 
+def test_offset_ranges_never_overlap_when_records_arrive_late(spark, scratch):
+    from kestrel.streaming.relay import write_offset_audit
+
+    for batch_id, offsets in enumerate([[10, 14], [12], [15]]):
+        write_offset_audit(spark.createDataFrame([(0, o) for o in offsets], "partition int, offset bigint"), f"{scratch}/audit", batch_id)
+    audit = offset_audit(spark, f"{scratch}/audit").orderBy("batch_id").collect()
+    assert [(r.from_offset, r.until_offset, r.records) for r in audit] == [(10, 15, 2), (15, 15, 1), (15, 16, 1)]
+
+
 def test_kafka_starting_offsets_json():
     from kestrel.sources.streams import kafka_starting_offsets
 
