@@ -136,11 +136,18 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
-        piece = _worker_table(model_file)[0].bytes.__getitem__
+        pieces = pa.array(_worker_table(model_file)[0].bytes, pa.large_binary())
         for batch in batches:
             for first in range(0, batch.num_rows, rows):
                 part = batch.slice(first, rows)
-                texts = [b"".join(map(piece, ids or ()))[1:].decode(errors="replace") for ids in part.column("pieces").to_pylist()]
+                lists = part.column("pieces")
+                # The bytes of the looked-up pieces lie end to end, so each text is one slice of them.
+                _, offsets, data = pieces.take(lists.flatten()).buffers()
+                ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+                cuts = np.frombuffer(offsets, dtype=np.int64)[ends].tolist() if ends[-1] else [0] * len(ends)
+                whole = memoryview(data) if data is not None else b""
+                # The first byte is the space that encoding puts before a text.
+                texts = [str(whole[low + 1 : high], "utf-8", "replace") for low, high in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
