@@ -1,20 +1,23 @@
 """Find and redact personal data with patterns and a small boosted-tree model.
 
 Exact patterns find e-mail and IP addresses, payment cards and phone numbers. High-recall generators also
-propose looser, overlapping spans: anything around an @ sign, any long group of digits, addresses that are
-spelled out. Boosted trees learn from the corpus what proposals that hold known personal data look like, by
-their format and the words before them, and those that score above a calibrated threshold are redacted too.
+propose looser, overlapping spans: anything around an @ sign, any long group of digits, phone numbers as written
+within a country, addresses that are spelled out. Boosted trees learn from labelled examples
+(``kestrel.llm.personal_examples``) which of them are personal data, by their format and the words before them,
+and proposals that score above a calibrated threshold are redacted too.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import read_table, stored
+from kestrel.llm.personal_examples import OTHER, PERSONAL
+from kestrel.llm.storage import read_table
 
 # Kinds in the order in which spans are listed: a cheap test whether a text can hold any, and the pattern.
 # Possessive parts and look-behinds keep long runs of matching characters linear.
@@ -29,12 +32,26 @@ PATTERNS = {
 GENERATORS = {
     "at": ("@", r"(?<![^\s<>\"'(),;@])[^\s<>\"'(),;@]*+@[^\s<>\"'(),;]*+"),
     "digits": (r"[0-9][0-9 ().-]{6}", r"(?<![0-9A-Za-z])[+(]?[0-9][0-9 ().-]{6,}(?<=[0-9])(?![0-9A-Za-z])"),
+    # An area code in parentheses, groups of 3-3-4 digits, or a leading 0; also after other digits, such as a date.
+    "domestic": (
+        r"[0-9][)/ .-] ?[0-9]",
+        r"(?<![0-9A-Za-z+(]|[0-9][.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}[ /.-])[0-9](?:[ .-]?[0-9]){4,9})(?![0-9A-Za-z])",
+    ),
     "spelled": (
         r"(?i)[(\[ ]at[)\] ]",
-        r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[(\[ ]at[)\] ] ?[a-z0-9-]++(?: ?[(\[ ]dot[)\] ] ?[a-z0-9-]++)++",
+        r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?(?:[(\[ ]at[)\] ] ?[a-z0-9-]++(?: ?[(\[ ]dot[)\] ] ?[a-z0-9-]++)++"
+        r"|[(\[]at[)\]] ?[a-z0-9-]++(?:\.[a-z0-9-]++)++)",
     ),
 }
-_CONTEXT = r"(?i)(?:mail|phone|tel|call|mobile|fax|contact|card|account)\W{0,3}$"
+_PHONE_WORD = r"(?i)(?:phone|tel|telefono?|teléfono|téléphone|call|mobile?|móvil|cell|handy|fax|contact|whatsapp)(?: (?:me|us))?(?: (?:at|on))?\W{0,3}$"
+_DATE = (
+    r"^(?:(?:19|20)[0-9]{2}[ .-][01]?[0-9][ .-][0-3]?[0-9]|[0-3]?[0-9][ .-][0-3]?[0-9][ .-](?:19|20)[0-9]{2}"
+    r"|(?:19|20)[0-9]{2} ?- ?(?:19|20)[0-9]{2})(?![0-9])"
+)
+_PLACE_AT = r"(?i)^(?:us|me|it|them|look|find|found|visit|available|more|online|site|website|shop|store|is|are|here) at "
+# Cards with 14 or 15 digits.
+_SHORT_CARD = r"^3(?:[47][0-9]{13}|(?:0[0-5]|[689][0-9])[0-9]{11})$"
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -74,17 +91,18 @@ def _valid(span: Column) -> Column:
 # What the trees see of a proposal: its format, and whether a word such as "phone" stands before it.
 _FEATURES = (
     lambda p, before: p["kind"] == "at",
-    lambda p, before: p["kind"] == "digits",
-    lambda p, before: p["value"].startswith("+"),
-    lambda p, before: F.contains(p["value"], F.lit("(")),
-    lambda p, before: F.length(_digits(p["value"])) >= 8,
-    lambda p, before: F.length(_digits(p["value"])) >= 11,
-    lambda p, before: F.length(_digits(p["value"])) >= 16,
-    lambda p, before: F.length(_digits(p["value"])) >= 20,
-    lambda p, before: (F.length(_digits(p["value"])) >= 12) & F.call_function("luhn_check", _digits(p["value"])),
-    lambda p, before: p["value"].rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"),
-    lambda p, before: p["value"].rlike(r"[^@]@[A-Za-z0-9-]+\.[A-Za-z]"),
-    lambda p, before: before.rlike(_CONTEXT),
+    lambda p, before: p["kind"] == "spelled",
+    lambda p, before: p["kind"] == "domestic",
+    lambda p, before: p["value"].rlike(r"^[^@]+@[^@]+\.\p{L}{2,}[.:!?]*$"),
+    lambda p, before: p["value"].rlike(_PLACE_AT),
+    lambda p, before: p["value"].rlike(_DATE),
+    lambda p, before: p["value"].rlike("^[0-9]+$"),
+    lambda p, before: p["value"].rlike(r"^\(?0\)?[1-9]"),
+    lambda p, before: p["value"].rlike(r"^(?:1[ .-])?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}$"),
+    lambda p, before: F.length(_digits(p["value"])).between(7, 12),
+    lambda p, before: F.length(_digits(p["value"])).between(9, 12),
+    lambda p, before: _digits(p["value"]).rlike(_SHORT_CARD) & F.call_function("luhn_check", _digits(p["value"])),
+    lambda p, before: before.rlike(_PHONE_WORD),
 )
 
 
@@ -113,7 +131,7 @@ Tree = tuple[int, int, tuple[float, float, float, float]]
 
 
 def boost_trees(patterns: list[tuple[int, int, int]], *, trees: int = 20, rate: float = 0.5) -> list[Tree]:
-    """Gradient-boosted trees of depth two for (feature bits, rows, known rows) under logistic loss.
+    """Gradient-boosted trees of depth two for (feature bits, rows, personal rows) under logistic loss.
 
     A tree is two features and the values of its four leaves.
     """
@@ -143,7 +161,7 @@ def _leaf(tree: Tree, bits: int) -> float:
 
 
 def calibrated_threshold(model: list[Tree], patterns: list[tuple[int, int, int]], precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of all proposals hold known personal data."""
+    """The lowest score from which on at least ``precision`` of all rows are personal data."""
     threshold, rows, known = math.inf, 0, 0
     for score, n, k in sorted(((sum(_leaf(t, bits) for t in model), n, k) for bits, n, k in patterns), reverse=True):
         rows, known = rows + n, known + k
@@ -152,19 +170,27 @@ def calibrated_threshold(model: list[Tree], patterns: list[tuple[int, int, int]]
     return threshold
 
 
+def labelled_patterns(spark: SparkSession) -> list[tuple[int, int, int]]:
+    """(feature bits, rows, personal rows) of the proposals in the labelled examples."""
+    examples = [F.struct(F.lit(text).alias("text"), F.lit(label).alias("label")) for label, texts in ((1, PERSONAL), (0, OTHER)) for text in texts]
+    found = find_candidates(spark.range(0, 1, 1, 1).select(F.inline(F.array(*examples))))
+    # Of several proposals with the same features an example counts once.
+    seen = found.select(F.explode(F.array_distinct("personal.proposals.bits")), "label").collect()
+    rows, personal = Counter(bits for bits, _ in seen), Counter(bits for bits, label in seen if label)
+    return sorted((bits, n, personal[bits]) for bits, n in rows.items())
+
+
 def choose_spans(found: DataFrame, *, precision: float = 0.95) -> DataFrame:
     """``found`` (from ``find_candidates``) with ``spans``: all base spans, then the proposals the model selects.
 
-    The model is fitted on counts of all proposals by their features, at most one row per combination.
+    The model is fitted on the labelled examples, so what it selects doesn't depend on the other texts.
     Selected proposals are of kind ``other`` and touch no base span; of nested ones the widest stays.
     """
-    seen = found.select(F.explode("personal.proposals").alias("p")).groupBy("p.bits")
-    patterns = [tuple(r) for r in seen.agg(F.count("*"), F.count_if("p.known")).collect()]
     base = F.transform("personal.base", lambda b: F.struct(b["kind"], b["start"], b["end"]))
-    if not any(known for _, _, known in patterns):
-        return found.withColumn("spans", base)
-    model = boost_trees(sorted(patterns))
-    threshold = calibrated_threshold(model, patterns, precision) - 1e-9
+    patterns = labelled_patterns(found.sparkSession)
+    model = boost_trees(patterns)
+    # What is more likely not personal is never redacted, however precise the rest is.
+    threshold = max(0.0, calibrated_threshold(model, patterns, precision) - 1e-9)
 
     def score(bits: Column) -> Column:
         bit = lambda i: F.shiftright(bits, i).bitwiseAND(1)
@@ -202,7 +228,7 @@ def redact_personal_data(docs: DataFrame, *, precision: float = 0.95) -> DataFra
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts of each kind of personal data, and all spans to redact."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    found = choose_spans(stored(find_candidates(docs).drop("text"), "personal-data"))
+    found = choose_spans(find_candidates(docs).drop("text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("personal.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, PATTERNS), F.sha2(listed("personal.base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -63,6 +63,21 @@ def test_redaction(spark):
     assert redact_personal_data(docs.limit(0)).collect() == []
 
 
+def test_spans_beyond_the_patterns_are_redacted_among_dates_and_ids(spark):
+    # Made-up contact data, none of it among the labelled examples.
+    personal = {
+        "Ring (555) 123-4567 today.": "Ring [OTHER] today.",
+        "On 2024-05-06 555-010-0177 rang.": "On 2024-05-06 [OTHER] rang.",
+        "Write to ann.lee (at) example dot com!": "Write to [OTHER]!",
+        "ann.lee[at]example.net": "[OTHER]",
+        "Telefon: 030 23125 777, Zimmer 4": "Telefon: [OTHER], Zimmer 4",
+        "020 7946 0321 or kö@bär.example": "[OTHER] or [OTHER]",
+    }
+    other = [f"Seen on 20{i % 30:02}-0{i % 9 + 1}-1{i % 10}, id {734512309 + 7919 * i}, part 0{i % 9 + 1}.1{i % 10}.2019." for i in range(500)]
+    docs = spark.createDataFrame([(t,) for t in [*personal, *other]], "text string")
+    assert [r.text for r in redact_personal_data(docs).collect()] == [*personal.values(), *other]
+
+
 def test_query_over_the_documents(spark):
     folder = data_dir("sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
