@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.llm.storage import stored
-from kestrel.llm.textscan import U64, Chunk, Spans, sliding, text_chunks
+from kestrel.llm.textscan import Chunk, Spans, sliding, text_chunks
 
 # Values and text bounds of a chunk: one value per symbol (a word or a byte).
 Symbols = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
-_EDGE_SCHEMA = "doc_id long, copy int, at int, edge long, context int"
+_EDGE_SCHEMA = "doc_id long, copy int, at int, edge long, context long"
 _WINDOW_SCHEMA = "doc_id long, copy int, at int, window long"
 
 
@@ -84,7 +84,7 @@ def _edge_rows(symbols: Symbols, length: int, gram: int):
                         pa.array(copies[chunk.first_row + rows]),
                         pa.array((at - bounds[rows]).astype(np.int32)),
                         pa.array(_signed(edges.hashes[at])),
-                        pa.array((context >> U64(32)).astype(np.uint32).view(np.int32)),
+                        pa.array(_signed(context)),
                     ],
                     names=["doc_id", "copy", "at", "edge", "context"],
                 )

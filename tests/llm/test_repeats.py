@@ -7,10 +7,14 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from kestrel.llm.repeated_bytes import remove_repeated_bytes, repeated_bytes
 from kestrel.llm.repeated_passages import remove_repeated_passages, repeated_passages
+from kestrel.llm.textscan import Spans, byte_values, text_chunks
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, edge string, copy string"
@@ -78,6 +82,17 @@ def test_bytes_match_brute_force(spark, length, gram):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_a_frequent_edge_removes_nothing_that_differs_around_it(spark):
+    # Random letters around one 20-byte string whose hash is small enough to be the edge of all windows that hold it.
+    grams = [f"{i:-^20}" for i in range(20000)]
+    hashes = Spans(byte_values(next(text_chunks(pa.array(["".join(grams)]))))).windows(20)[::20]
+    gram = grams[int(np.argmin(hashes))]
+    letters = np.random.default_rng(1).integers(97, 123, (60000, 60), dtype=np.uint8).tobytes().decode()
+    texts = [letters[i : i + 30] + gram + letters[i + 30 : i + 60] for i in range(0, len(letters), 60)]
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": texts}))
+    assert remove_repeated_bytes(docs, length=50, edge_bytes=20).where("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
     assert remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).collect() == []
