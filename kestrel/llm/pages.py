@@ -43,14 +43,20 @@ _BLOCKS = frozenset(
 )
 _SECTIONS = _ASIDE | _ARTICLE | frozenset("div section ul ol table figure span".split())
 
-# Names of classes and ids that mark a section beside the article.
-_BESIDE = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|login|menu|modal|"
-    r"nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?![a-z])",
+# Names of classes and ids that mark a section beside the article: by what its text is, and by its place on the page.
+# States of the page (has-sidebar, comments-open) and names of page builders (elementor-widget) say nothing.
+_STATE = r"(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!not[-_])(?<!with[-_])(?<!without[-_])(?:%s)(?![a-z])(?![-_](?:open|closed|enabled|disabled|on|off)\b)"
+_BESIDE_TEXT = re.compile(
+    _STATE % r"ad|ads|advert\w*|comments?|consent|cookies?|copyright|disqus|newsletter|notice|related|replies|respond|sponsor\w*|subscribe",
+    re.IGNORECASE,
+)
+_BESIDE_PLACE = re.compile(
+    _STATE % r"alert|banner|breadcrumbs?|footer|login|menu|modal|nav\w*|popup|promo\w*|share|sharing|sidebar|signup|social|toolbar|(?<![-_])widget",
     re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+# Letters of scripts that put no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
 _QUOTED_REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _UNSEEN_END = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in _UNSEEN}
@@ -105,14 +111,52 @@ def _tags(html: str) -> Iterator[_Tag]:
 
 class _Section(NamedTuple):
     name: str
-    beside: bool  # it or a section around it
+    aside: bool  # it or a section around it is an element that holds no article text
     in_article: bool
+    named: int  # number of the innermost section around its text whose name may mark it
+
+
+class _Named:
+    """A section whose name says that it stands beside the article."""
+
+    def __init__(self, around: int, by_text: bool) -> None:
+        self.around, self.by_text = around, by_text
+        self.running = 0  # characters of running text
+        self.has_article = self.has_main = False
+
+
+def _beside(named: list[_Named], running: list[tuple[int, int]]) -> list[bool]:
+    """Which named sections stand beside the article; the first one is the page itself.
+
+    A name doesn't count where the section holds the main element or most of the page's running text, given as
+    (section, characters). Comments and the like may well be longer than the article, so their text doesn't
+    count, and they give way only where there is no other running text.
+    """
+    believed = [False]
+    for section in named[1:]:
+        believed.append(section.by_text or believed[section.around])
+    for i, size in running:
+        named[i].running += 0 if believed[i] else size
+    for section in reversed(named[1:]):
+        around = named[section.around]
+        around.running += section.running
+        around.has_article |= section.has_article
+        around.has_main |= section.has_main
+    total = named[0].running
+    beside = [False]
+    for section in named[1:]:
+        most = total == 0 if section.by_text else 2 * section.running >= total
+        holds = section.has_main or (most and (section.has_article or (section.running > 0 and 2 * section.running > total)))
+        beside.append(beside[section.around] or not holds)
+    return beside
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page in order, with character references decoded and white space collapsed."""
     blocks: list[Block] = []
-    sections = [_Section("", False, False)]
+    places: list[int] = []
+    named = [_Named(0, False)]
+    sections = [_Section("", False, False, 0)]
     opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
@@ -127,24 +171,40 @@ def page_blocks(html: str) -> list[Block]:
         if tag.name in _BLOCKS or not tag.name:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, min(1.0, linked / len(text)), *sections[-1][1:], heading))
+                blocks.append(Block(text, min(1.0, linked / len(text)), *sections[-1][1:3], heading))
+                places.append(sections[-1].named)
             parts, linked = [], 0
             heading = not tag.closes and tag.name in _HEADINGS
         if tag.name not in _SECTIONS:
             continue
         if not tag.closes:
             around = sections[-1]
-            named = tag.name not in _ARTICLE and any(_BESIDE.search(n) for n in _NAMES.findall(tag.attributes))
             # The header of an article holds its title.
-            aside = tag.name in _ASIDE and not (tag.name == "header" and around.in_article)
-            sections.append(_Section(tag.name, around.beside or named or aside, around.in_article or tag.name in _ARTICLE))
+            aside = around.aside or (tag.name in _ASIDE and not (tag.name == "header" and around.in_article))
+            inside = around.named
+            if tag.name in _ARTICLE:
+                named[inside].has_article |= not aside
+                named[inside].has_main |= tag.name == "main" and not aside
+            else:
+                names = _NAMES.findall(tag.attributes)
+                by_text = any(_BESIDE_TEXT.search(n) for n in names)
+                if by_text or any(_BESIDE_PLACE.search(n) for n in names):
+                    named.append(_Named(inside, by_text))
+                    inside = len(named) - 1
+            sections.append(_Section(tag.name, aside, around.in_article or tag.name in _ARTICLE, inside))
             opened[tag.name] += 1
         while tag.closes and opened[tag.name]:
             closed = sections.pop().name
             opened[closed] -= 1
             if closed == tag.name:
                 break
-    return blocks
+    beside = _beside(named, [(i, len(b.text)) for i, b in zip(places, blocks) if not b.beside and _is_running(b)])
+    return [b._replace(beside=b.beside or beside[i]) for i, b in zip(places, blocks)]
+
+
+def _is_running(block: Block) -> bool:
+    """Whether a block is long enough for running text and has few links."""
+    return block.link_share <= 0.5 and (len(block.text.split()) >= 10 or len(_UNSPACED.findall(block.text)) >= 20)
 
 
 def _first_pass(block: Block) -> bool | None:

@@ -31,6 +31,17 @@ def test_blocks_without_an_article_element():
     assert main_text(page) == f"Title\n\n{STORY}\n\nFine.\n\n{STORY}"
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    beside = f'<div class="sidebar"><p>{STORY}</p></div><div id="comments"><article>{STORY} {STORY}</article><article>{STORY}</article></div>'
+    for names in (
+        "layout has-sidebar", "content no-sidebar", "elementor-widget elementor-widget-text-editor", "post comments-open", "sidebar-layout", "widget"
+    ):
+        for element in ("article", "main", "div"):
+            text = f"<{element}><h1>Title</h1><p>{STORY}</p><p>{STORY}</p></{element}>"
+            assert main_text(f'<div class="{names}">{text}</div>{beside}') == f"Title\n\n{STORY}\n\n{STORY}", (names, element)
+    assert main_text(f'<div class="sidebar"><main><p>Short.</p></main></div><div class="cookies">{STORY}</div>') == "Short."
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "  ", "<p", "<!-- x", "<script>x", "<p></p>")] == [""] * 7
     assert main_text("just text, 1 < 2 &amp 3") == "just text, 1 < 2 & 3"
