@@ -1,7 +1,8 @@
 """Extract the main text of web pages with two passes over their blocks.
 
 The first pass decides the clear cases: blocks in menus, footers, adverts and the like go; of the others, long
-blocks with many function words stay and link-heavy ones go. The second pass lets short, undecided blocks follow
+blocks with many function words stay and link-heavy ones go; in languages whose function words aren't listed, long
+blocks with few links stay. The second pass lets short, undecided blocks follow
 their nearest decided neighbour.
 """
 
@@ -207,17 +208,32 @@ def _is_running(block: Block) -> bool:
     return block.link_share <= 0.5 and (len(block.text.split()) >= 10 or len(_UNSPACED.findall(block.text)) >= 20)
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Whether a block belongs to the article; None if that isn't clear."""
-    words = block.text.lower().split()
-    if block.link_share > 0.5:
-        return False
-    if len(words) < 10:
-        return None
-    common = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if common >= 0.2 or block.in_article:
-        return True
-    return None if common >= 0.08 else False
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def _first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block belongs to the article; None if that isn't clear.
+
+    Stop words decide only on pages in a language that the list covers. Elsewhere length and links do.
+    """
+    counts = [_stop_words(b.text) if _is_running(b) else (0, 0) for b in blocks]
+    covered = sum(common for common, _ in counts) >= 0.1 * sum(words for _, words in counts)
+
+    def decide(block: Block, common: int, words: int) -> bool | None:
+        if block.link_share > 0.5:
+            return False
+        if not words:
+            return None
+        if block.in_article or common >= 0.2 * words:
+            return True
+        if not covered:
+            return True if block.link_share <= 0.2 else None
+        return None if common >= 0.08 * words else False
+
+    return [decide(b, *c) for b, c in zip(blocks, counts)]
 
 
 def main_text(html: str | None) -> str:
@@ -225,7 +241,7 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in page_blocks(html or "") if not b.beside]
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
-    decided = [_first_pass(b) for b in blocks]
+    decided = _first_pass(blocks)
     # For each block the nearest decision before and after it, with its distance.
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []

@@ -42,6 +42,18 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text(f'<div class="sidebar"><main><p>Short.</p></main></div><div class="cookies">{STORY}</div>') == "Short."
 
 
+def test_languages_without_listed_stop_words():
+    stories = (
+        "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, aby wspólnie obejrzeć pokaz sztucznych ogni nad rzeką.",
+        "Вчера вечером жители города собрались перед ратушей, чтобы вместе посмотреть праздничный салют над рекой.",
+        "I går kväll samlades stadens invånare framför rådhuset för att tillsammans titta på fyrverkerier över floden.",
+        "昨日の夜、町の人々は市役所の前に集まり、川の上に打ち上げられた花火を一緒に眺めました。",
+    )
+    for story in stories:
+        menu = '<div><a href="1">AAA</a> <a href="2">BBB</a></div>'
+        assert main_text(f"{menu}<div>{story}</div><div>{story}</div>{menu}") == f"{story}\n\n{story}"
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "  ", "<p", "<!-- x", "<script>x", "<p></p>")] == [""] * 7
     assert main_text("just text, 1 < 2 &amp 3") == "just text, 1 < 2 & 3"
