@@ -1,8 +1,8 @@
 """Find license notices in texts with ordered signature rules.
 
 A rule is a regular expression for one license in one form of notice, such as a full grant, an identifier
-or a bare name. Lines with a license word are cut out first; a rule is tried only on lines that hold its
-keyword, and where detections overlap, the one of the stronger form or the wider span stands.
+or a bare name. All notices are cut out first, also those that run over several lines; a rule is tried only on
+notices that hold its keyword, and where detections overlap, the one of the stronger form or the wider span stands.
 """
 
 from __future__ import annotations
@@ -55,7 +55,21 @@ FORMS = (
     (r"\b(?:dual[- ])?licen[cs]ed under (?:the terms of )?{name}\b", 1.0),
 )
 
-_KEYWORDS = r"(?i)licen[cs]|all rights reserved|wtfpl|cc0|cc[- ]by"
+# What may stand between two words of a notice: white space, also with line breaks and comment marks.
+_SPACE = r"(?:\s[\s*#;/%!|>-]*+)"
+
+
+def _notices() -> tuple[str, str]:
+    """Regular expressions of all names of licenses, and of names with the words and the version around them."""
+    # Where one name begins another, the longer one is tried first.
+    names = "|".join(sorted((name for _, name, _ in LICENSES.values()), key=len, reverse=True))
+    around = "|".join(form.removeprefix(r"\b").removesuffix(r"{name}\b") for form, _ in FORMS[1:])
+    version = r"(?:,? (?:version |v\.? ?)?[0-9]+(?:\.[0-9]+)*)?"
+    spaced = lambda regex: "(?i)" + regex.replace("[- ]", f"(?:-|{_SPACE})").replace(" ", _SPACE)
+    return spaced(rf"\b(?:{names})\b"), spaced(rf"\b(?:{around})?(?:{names}){version}\b")
+
+
+_NAMES, _NOTICES = _notices()
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that always count, as consecutive words.
@@ -82,22 +96,22 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
-def _detections(line: Column) -> Column:
-    """Detections of all rules in one line, without those that lie inside a better one."""
+def _detections(notice: Column) -> Column:
+    """Detections of all rules in one notice, without those that lie inside a better one."""
     rules = F.array(
         *[
             F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(regex).alias("regex"), F.lit(confidence).alias("confidence"))
             for label, keyword, regex, confidence in signature_rules()
         ]
     )
-    tried = F.filter(rules, lambda r: F.contains(line, r["keyword"]) & F.regexp_like(line, r["regex"]))
+    tried = F.filter(rules, lambda r: F.contains(notice, r["keyword"]) & F.regexp_like(notice, r["regex"]))
     found = F.transform(
         tried,
         lambda r: F.struct(
             r["label"].alias("label"),
             r["confidence"].alias("confidence"),
-            F.regexp_instr(line, r["regex"]).alias("start"),
-            (F.regexp_instr(line, r["regex"]) + F.length(F.regexp_substr(line, r["regex"]))).alias("end"),
+            F.regexp_instr(notice, r["regex"]).alias("start"),
+            (F.regexp_instr(notice, r["regex"]) + F.length(F.regexp_substr(notice, r["regex"]))).alias("end"),
         ),
     )
     inside = lambda x, y: (y["start"] <= x["start"]) & (y["end"] >= x["end"])
@@ -128,13 +142,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         return F.concat(*[_phrase_places(w, phrase.split(), label) for phrase, label in PHRASES.items()])
 
     no_places = F.array().cast("array<struct<word:int,label:string>>")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_KEYWORDS))
-    found = F.flatten(F.transform(lines, lambda line: _detections(_ascii_lower(line))))
+    notices = F.transform(F.regexp_extract_all(text, F.lit(_NOTICES), F.lit(0)), lambda n: _ascii_lower(F.regexp_replace(n, _SPACE, " ")))
+    found = F.flatten(F.transform(F.array_distinct(notices), _detections))
     no_found = F.array().cast("array<struct<label:string,confidence:double,start:int,end:int>>")
     scanned = F.struct(
         F.size(F.array_remove(F.split(text, _BETWEEN_WORDS), "")).cast("long").alias("n_words"),
         F.when(text.rlike(_PHRASE_GATE), F.transform(F.array(words), places)[0]).otherwise(no_places).alias("places"),
-        F.when(text.rlike(_KEYWORDS), found).otherwise(no_found).alias("found"),
+        F.when(text.rlike(_NAMES), found).otherwise(no_found).alias("found"),
     )
     # The generator keeps the scan from running again for each field that is used.
     scanned_docs = docs.select("*", F.explode(F.array(scanned)).alias("license"))

@@ -42,6 +42,22 @@ def test_the_best_rule_stands(spark):
     assert len({regex for _, _, regex, _ in signature_rules()}) > 200
 
 
+def labels_of(spark, texts):
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    return {r.text: (list(r.license["labels"]), r.license.score) for r in scan_licenses(docs).collect()}
+
+
+def test_notices_without_license_words_or_over_several_lines(spark):
+    # Made-up notices.
+    notices = {
+        "Released under the GNU GPL v3.": (["gpl-3.0"], 0.9),
+        " * under the terms of the GNU Lesser General Public\n * License, version 2.1": (["lgpl-2.1"], 0.6),
+        "# Licensed under the\r\n#   Mozilla Public\r\n# License 2.0": (["mpl-2.0"], 1.0),
+        "// Foo. All rights\n// reserved": (["all-rights-reserved"], 0.6),
+    }
+    assert labels_of(spark, notices) == notices
+
+
 def test_query_over_the_documents(spark):
     folder = data_dir("sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
