@@ -58,6 +58,15 @@ def test_notices_without_license_words_or_over_several_lines(spark):
     assert labels_of(spark, notices) == notices
 
 
+def test_every_notice_of_a_text_counts(spark):
+    # Made-up notices.
+    notices = {
+        "Photos: CC BY-NC-SA. Text: CC BY-NC.": (["cc-by", "cc-by-nc", "cc-by-nc-sa"], 0.6),
+        "the 2-clause BSD license or the BSD license": (["bsd", "bsd-2-clause"], 0.6),
+    }
+    assert labels_of(spark, notices) == notices
+
+
 def test_query_over_the_documents(spark):
     folder = data_dir("sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
