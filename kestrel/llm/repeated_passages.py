@@ -1,8 +1,8 @@
 """Remove long word passages that an earlier document already has.
 
-The k-word edges of all texts form a de Bruijn graph. Stretches where copies follow the same path are
-compacted to single comparisons; where paths branch, the windows are read again at their coordinates in
-the source texts (``kestrel.llm.repeats``).
+Each window of words is represented by the k-word run in it with the smallest hash. Where the text around such a
+run is the same in an earlier document, one comparison settles all its windows; elsewhere the windows are compared
+one by one. Texts are compared by 64-bit hashes (``kestrel.llm.repeats``).
 """
 
 from __future__ import annotations
