@@ -137,10 +137,11 @@ def _set_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("copy"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_identity(s) for s in sets], pa.int64()),
             ],
-            names=["doc_id", "n_shingles", "set_id"],
+            names=["doc_id", "copy", "n_shingles", "set_id"],
         )
 
 
@@ -164,6 +165,8 @@ def _member_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         rows = pa.RecordBatch.from_arrays(
             [batch.column("set_id"), batch.column("places"), _list_array(sets)], names=["set_id", "places", "shingles"]
         )
+        # Another text with the same id has a set of its own.
+        rows = rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
         # Of several texts under one id, only that of the wanted set counts.
         yield rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
 
@@ -241,9 +244,17 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     links. A text without words has no links, and a row without an id gets no component. Sets are compared by
     64-bit hashes of their runs.
     """
+    return _linked_texts(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``link_near_duplicates`` with ``copy``, a hash of the text, and ``component``, which names the group."""
     texts = docs.select("doc_id", "text")
     sets = stored(
-        texts.mapInArrow(partial(_set_rows, words=words), "doc_id long, n_shingles long, set_id long"), "shingle-sets"
+        texts.withColumn("copy", F.xxhash64("text")).mapInArrow(
+            partial(_set_rows, words=words), "doc_id long, copy long, n_shingles long, set_id long"
+        ),
+        "shingle-sets",
     )
     named = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -276,9 +287,9 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     roots = connected_components(links).withColumnRenamed("node", "set_id")
     rooted = firsts.join(roots, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_set = rooted.join(least, "component").select("set_id", "component_id")
-    return sets.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
+    of_set = rooted.join(least, "component").select("set_id", "component", "component_id")
+    return sets.select("doc_id", "copy", "n_shingles", "set_id").join(of_set, "set_id", "left").select(
+        "doc_id", "copy", "n_shingles", "component", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
         .otherwise(F.col("doc_id")).alias("component_id")
     )
 
@@ -286,18 +297,23 @@ def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id and texts without words stay. Of repeated rows with the smallest id one stays.
+    Rows without an id and texts without words stay. Different texts with one id are judged apart; of those with
+    the smallest id of their group one stays.
     """
-    of_id = link_near_duplicates(docs, words=words, percent=percent).where("doc_id IS NOT NULL").groupBy("doc_id")
-    # The few ids with something to drop; all other rows pass without a shuffle of their texts.
+    linked = _linked_texts(docs, words, percent).where("doc_id IS NOT NULL AND n_shingles > 0")
+    texts = linked.groupBy("doc_id", "component", "copy").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    first = F.min("copy").over(Window.partitionBy("doc_id", "component"))
+    # The few texts with something to drop; all other rows pass without a shuffle of their texts.
     decided = stored(
-        of_id.agg(F.max(F.col("component_id") < F.col("doc_id")).alias("spare"), F.count("*").alias("copies")).where("spare OR copies > 1"),
+        texts.withColumn("spare", (F.col("component_id") < F.col("doc_id")) | (F.col("copy") > first))
+        .where("spare OR copies > 1")
+        .select("doc_id", "copy", "spare"),
         "spare-documents",
     )
-    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    repeated = rows.join(decided.where("NOT spare"), "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1")
-    return rows.join(decided, "doc_id", "left_anti").select("row.*").union(repeated.select("row.*"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    number = F.row_number().over(Window.partitionBy("doc_id", "copy").orderBy("row.text"))
+    repeated = rows.join(decided.where("NOT spare"), ["doc_id", "copy"], "left_semi").withColumn("number", number).where("number = 1")
+    return rows.join(decided, ["doc_id", "copy"], "left_anti").select("row.*").union(repeated.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

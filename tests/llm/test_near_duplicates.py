@@ -94,6 +94,14 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.where("doc_id IS NULL").count() == 1
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    # Made-up texts.
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "v w x y z"), (2, ""), (3, "k l m n o"), (3, "p q r s t"), (3, "p q r s t"), (4, " "), (4, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=90)
+    want = [(1, "a b c d e"), (2, ""), (2, "v w x y z"), (3, "k l m n o"), (3, "p q r s t"), (4, ""), (4, " ")]
+    assert sorted(tuple(r) for r in kept.collect()) == want
+
+
 def test_empty_table(spark):
     assert link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
