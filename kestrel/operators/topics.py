@@ -6,11 +6,15 @@ records can hold the same record more than once; those copies are identical.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.messages import relay_message, utf8_text
 from kestrel.functions.time import epoch_millis_wall_time, hour_of_day
+from kestrel.operators.deliveries import first_deliveries
 from kestrel.operators.people import json_object
 from kestrel.operators.rows import rows_where
 
@@ -25,13 +29,13 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once.
 
-    On a stream all seen record ids are kept in the query's state store. On a table, where
+    On a stream the query's state keeps the offsets seen, as intervals. On a table, where
     repeated deliveries of a record are identical rows, whole rows are
     de-duplicated: a hash aggregate on all columns, which avoids the sort that
     keeping the first value per id would need for binary columns.
     """
     if records.isStreaming:
-        return records.dropDuplicates(RECORD_KEY)
+        return first_deliveries(records)
     return records.distinct()
 
 
@@ -102,18 +106,16 @@ def start_offsets(
     )
 
 
-def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
+def from_start_offsets(records: DataFrame, starts: Mapping[int, int]) -> DataFrame:
+    """Records at or after their partition's start offset; partitions without one (they appeared later) from their first.
 
-    ``starts`` holds one row per partition, so Spark broadcasts it. A partition that has no start row (it appeared later) is read from
-    its first record.
+    The offsets become a plain filter, so a Parquet scan skips what lies before them.
     """
-    bounds = starts.select("partition", F.col("start_offset").alias("_start"))
-    return (
-        records.join(bounds, "partition", "left")
-        .filter(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0)))
-        .drop("_start")
-    )
+    if not starts:
+        return records
+    partition, offset = F.col("partition"), F.col("offset")
+    known = [(partition == F.lit(int(p))) & (offset >= F.lit(int(o))) for p, o in sorted(starts.items())]
+    return records.filter(reduce(lambda a, b: a | b, known, ~partition.isin([int(p) for p in starts])))
 
 
 def consumer_lag(records: DataFrame, saved: DataFrame) -> DataFrame:
@@ -179,3 +181,31 @@ def offset_ranges(records: DataFrame) -> DataFrame:
         (F.max("offset") + F.lit(1)).alias("until_offset"),
         F.countDistinct("offset").alias("records"),
     )
+
+
+def relay_lag_per_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch of a relay: its records and how long after their own time they were relayed, in seconds.
+
+    ``batches`` names the offsets [from_offset, until_offset) that each batch read of a partition and when it relayed
+    them. Ranges may overlap; a record counts in each. Repeated rows of either table count once. Both sides meet in
+    blocks of offsets about as long as a usual range, so no partition's history is joined as a whole.
+    """
+    ranges = batches.select("batch_id", "topic", "partition", "from_offset", "until_offset", "relayed_at").distinct()
+    length = F.col("until_offset") - F.col("from_offset")
+    usual = ranges.agg(F.ceil(F.avg(F.when(length > 0, length)))).first()[0] or 1
+    block = lambda offset: F.floor(offset / F.lit(int(usual)))
+    spread = ranges.filter(length > 0).withColumn("_block", F.explode(F.sequence(block(F.col("from_offset")), block(F.col("until_offset") - 1))))
+    stamped = records.select("topic", "partition", "offset", "timestamp").distinct().withColumn("_block", block(F.col("offset")))
+    delay = F.unix_micros("relayed_at") - F.unix_micros("timestamp")
+    relayed = (
+        stamped.join(spread, ["topic", "partition", "_block"])
+        .filter((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("records"), F.sum(delay).alias("_sum"), F.max(delay).alias("_max"))
+    )
+    return ranges.select("batch_id").distinct().join(relayed, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        (F.col("_sum") / F.col("records") / F.lit(1e6)).alias("avg_delay_s"),
+        (F.col("_max") / F.lit(1e6)).alias("max_delay_s"),
+    )

@@ -14,7 +14,8 @@ from kestrel.operators import topics
 from kestrel.session import run_dir
 from kestrel.sources.streams import topic_stream
 from kestrel.sources.tables import read_table
-from kestrel.streaming.common import start_table_sink
+from kestrel.streaming.common import read_written, start_table_sink
+from kestrel.streaming.positions import GroupPositions, import_positions, saved_positions
 from kestrel.streaming.relay import archived_topic, offset_audit_summary, start_relay
 
 SOURCE_TOPIC = "edge-events"
@@ -86,20 +87,61 @@ def topic_start_offsets(
     )
 
 
+def _open_at_saved(spark: SparkSession, tables_dir: str, positions: GroupPositions, topic: str) -> DataFrame:
+    """The topic as a stream from the group's saved positions on."""
+    starts = positions.open(read_table(spark, tables_dir, "topic_messages"), topic)
+    return topic_stream(spark, topic, "archive", archive_dir=tables_dir, starting_offsets=starts)
+
+
 def topic_relay_from_saved(
-    spark: SparkSession, tables_dir: str, topic: str = SOURCE_TOPIC, group: str = RELAY_GROUP
+    spark: SparkSession, tables_dir: str, topic: str = SOURCE_TOPIC, group: str = RELAY_GROUP, out_dir: str | None = None
 ) -> DataFrame:
     """Relay the topic from the group's saved positions (expired ones raised to the earliest record).
 
-    The stream is seeded with the start offsets; the forwarded records are
-    returned with their partition and offset.
+    The stream opens at the saved positions; the forwarded records are returned with their partition and offset.
+    A second run on the same ``out_dir`` resumes the first.
     """
-    out = run_dir(spark, "topic_relay_from_saved")
-    starts = topic_start_offsets(spark, tables_dir, topic, group)
-    seeded = topics.from_start_offsets(_archive_stream(spark, tables_dir, topic), starts)
-    forwarded = topics.format_messages(topics.decode_records(topics.distinct_records(seeded)))
+    out = out_dir or run_dir(spark, "topic_relay_from_saved")
+    positions = GroupPositions(f"{out}/positions", group, f"{out}/checkpoint")
+    if read_written(spark, positions.folder, "offset bigint") is None:
+        import_positions(read_table(spark, tables_dir, "consumer_offsets"), positions.folder)
+    records = _open_at_saved(spark, tables_dir, positions, topic)
+    forwarded = topics.format_messages(topics.decode_records(topics.distinct_records(records)))
     start_table_sink(forwarded, f"{out}/forwarded", f"{out}/checkpoint", available_now=True)
-    return spark.read.parquet(f"{out}/forwarded")
+    return spark.read.schema(forwarded.schema).parquet(f"{out}/forwarded")
+
+
+def topic_relay_save_positions(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = SOURCE_TOPIC,
+    group: str = RELAY_GROUP,
+    positions_dir: str | None = None,
+) -> DataFrame:
+    """Relay what waits behind the group's saved positions, and return all positions as saved afterwards.
+
+    The positions are kept at ``positions_dir``, which starts as a copy of ``consumer_offsets``; a later run on it,
+    with a new stream of its own, goes on where this one ended.
+    """
+    out = run_dir(spark, "topic_relay_save_positions")
+    positions = GroupPositions(positions_dir or f"{out}/positions", group, f"{out}/checkpoint")
+    if read_written(spark, positions.folder, "offset bigint") is None:
+        import_positions(read_table(spark, tables_dir, "consumer_offsets"), positions.folder)
+    start_relay(
+        _open_at_saved(spark, tables_dir, positions, topic),
+        positions.checkpoint,
+        target_topic=TARGET_TOPIC,
+        sink="archive",
+        target_dir=f"{out}/topics",
+        positions=positions,
+        available_now=True,
+    )
+    return saved_positions(spark, positions.folder, positions.run)
+
+
+def topic_relay_lag_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and end-to-end delay of each batch that an earlier relay recorded in ``relay_batches``."""
+    return topics.relay_lag_per_batch(read_table(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "relay_batches"))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,3 +213,32 @@ SELECT "partition", MIN("offset") AS from_offset, MAX("offset") + 1 AS until_off
        COUNT(DISTINCT "offset") AS records
 FROM topic_messages WHERE topic = 'edge-events' GROUP BY "partition"
 """
+
+# Positions after a relay: each partition's end, unless a larger position was saved before. The time of saving is left out.
+SAVED_POSITIONS_SQL = """
+WITH ends AS (
+    SELECT "partition", MAX("offset") + 1 AS end_offset FROM topic_messages WHERE topic = 'edge-events' GROUP BY "partition"
+),
+saved AS (SELECT * FROM consumer_offsets WHERE group_id = 'relay-main' AND topic = 'edge-events'),
+any_saved AS (SELECT COUNT(*) > 0 AS yes FROM saved)
+SELECT 'relay-main' AS group_id, 'edge-events' AS topic, COALESCE(e."partition", s."partition") AS "partition",
+       GREATEST(e.end_offset, s."offset") AS "offset",
+       (SELECT COUNT(DISTINCT m."offset") FROM topic_messages m
+        WHERE (SELECT yes FROM any_saved) AND m.topic = 'edge-events' AND m."partition" = e."partition"
+          AND m."offset" >= COALESCE(s."offset", 0)) AS relayed
+FROM ends e FULL OUTER JOIN saved s ON e."partition" = s."partition"
+UNION ALL
+SELECT group_id, topic, "partition", "offset", 0 FROM consumer_offsets
+WHERE group_id <> 'relay-main' OR topic <> 'edge-events'
+"""
+
+TOPIC_RELAY_LAG_PER_BATCH_SQL = """
+WITH batches AS (SELECT DISTINCT * FROM relay_batches),
+records AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages)
+SELECT b.batch_id, COUNT(r."offset") AS records,
+       SUM(epoch_us(b.relayed_at) - epoch_us(r."timestamp")) / COUNT(r."offset") / 1e6 AS avg_delay_s,
+       MAX(epoch_us(b.relayed_at) - epoch_us(r."timestamp")) / 1e6 AS max_delay_s
+FROM batches b LEFT JOIN records r
+  ON r.topic = b.topic AND r."partition" = b."partition" AND r."offset" >= b.from_offset AND r."offset" < b.until_offset
+GROUP BY b.batch_id
+"""

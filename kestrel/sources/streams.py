@@ -11,8 +11,8 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from kestrel.operators.topics import from_start_offsets, of_topic
 from kestrel.sources.tables import stream_table
 
 LINE_SOURCES = ("table", "text", "socket", "linefeed")
@@ -96,8 +96,8 @@ def topic_stream(
     so a backlog is worked off in batches of known size.
 
     ``archive`` reads Parquet files of delivered records (same columns) landing
-    in ``archive_dir`` from the first file; ``starting_offsets`` then applies as
-    a filter, see ``kestrel.operators.topics.from_start_offsets``.
+    in ``archive_dir`` from the first file, or only those at or after explicit
+    per-partition ``starting_offsets``.
     """
     if transport == "kafka":
         start = starting_offsets
@@ -126,5 +126,6 @@ def topic_stream(
         records = stream_table(
             spark, archive_dir, archive_name, file_glob=archive_glob, max_files_per_trigger=max_files_per_trigger
         )
-        return records.filter(F.col("topic") == F.lit(topic))
+        records = of_topic(records, topic)
+        return records if isinstance(starting_offsets, str) else from_start_offsets(records, starting_offsets)
     raise ValueError(f"unknown transport {transport!r}; choose one of {TOPIC_TRANSPORTS}")

@@ -84,6 +84,16 @@ CONSUMER_OFFSETS_SCHEMA = _schema(
     ("saved_at", TimestampType()),
 )
 
+# What a relay read of each partition in each batch, and when it forwarded it.
+RELAY_BATCHES_SCHEMA = _schema(
+    ("batch_id", LongType()),
+    ("topic", StringType()),
+    ("partition", IntegerType()),
+    ("from_offset", LongType()),
+    ("until_offset", LongType()),
+    ("relayed_at", TimestampType()),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "stock_orders": ORDER_HEADER_SCHEMA,
     "stock_details": ORDER_LINE_SCHEMA,
@@ -93,6 +103,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "people_json": JSON_LINES_SCHEMA,
     "topic_messages": TOPIC_RECORD_SCHEMA,
     "consumer_offsets": CONSUMER_OFFSETS_SCHEMA,
+    "relay_batches": RELAY_BATCHES_SCHEMA,
 }
 
 

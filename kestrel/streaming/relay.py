@@ -15,76 +15,77 @@ published twice there (at-least-once), as with any Kafka producer.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.messages import relay_message
-from kestrel.operators.topics import decode_records, distinct_records, offset_ranges
+from kestrel.functions.messages import relay_message, utf8_text
+from kestrel.operators.topics import distinct_records
+from kestrel.sources.tables import RELAY_BATCHES_SCHEMA
 from kestrel.streaming.common import BATCH_INTERVAL, finish, read_written, with_trigger, write_batch
+from kestrel.streaming.positions import GroupPositions
 
 SINKS = ("archive", "kafka")
 
 
 def relay_records(records: DataFrame, *, keyed: bool = False, dedupe: bool = True) -> DataFrame:
-    """``partition, offset[, key], value`` where value is the relay message of each distinct record."""
+    """``topic, partition, offset[, key], value`` where value is the relay message of each distinct record."""
     source = distinct_records(records) if dedupe else records
-    decoded = decode_records(source)
-    key = [F.col("key")] if keyed else []
-    return decoded.select(
-        "partition", "offset", *key, relay_message(F.col("key"), F.col("value")).alias("value")
-    )
+    key, value = utf8_text(F.col("key")), utf8_text(F.col("value"))
+    return source.select("topic", "partition", "offset", *([key.alias("key")] if keyed else []), relay_message(key, value).alias("value"))
 
 
 def _previous_ends(spark: SparkSession, audit_dir: str, batch_id: int) -> DataFrame | None:
-    """Per partition, where the ranges recorded before ``batch_id`` end.
+    """Per partition, the offsets between which the ranges recorded before ``batch_id`` lie.
 
     Each batch keeps the full map in ``_positions/batch_id=<id>`` (one row per
     partition ever read), so a batch reads only its predecessor's map; the whole
     audit is scanned only when that map is missing.
     """
-    positions = read_written(spark, f"{audit_dir}/_positions/batch_id={batch_id - 1}", "partition int, until_offset bigint")
-    if positions is not None:
-        return positions.select("partition", F.col("until_offset").alias("_previous_until"))
-    audit = read_written(spark, audit_dir, "partition int, until_offset bigint, batch_id bigint")
-    if audit is None:
-        return None
-    return (
-        audit.filter(F.col("batch_id") < F.lit(batch_id))
-        .groupBy("partition")
-        .agg(F.max("until_offset").alias("_previous_until"))
-    )
-
-
-def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int) -> None:
-    """Record this batch's offset range per partition read, replacing a replayed batch's rows.
-
-    A partition's range starts where its previous batch's range ended, so the
-    ranges of consecutive batches meet without holes even across offset gaps, and
-    never overlap: records that arrive late, below that end, are counted in
-    ``records`` but don't move the range back;
-    partitions the batch did not read get no row. The per-partition end map is
-    kept beside the audit (``_positions``, ignored by readers of the audit), so
-    the work per batch does not grow with the number of earlier batches.
+    ends = "topic string, partition int, from_offset bigint, until_offset bigint"
+    before = read_written(spark, f"{audit_dir}/_positions/batch_id={batch_id - 1}", ends)
+    if before is None:
+        before = read_written(spark, audit_dir, f"{ends}, batch_id bigint")
+        if before is None:
+            return None
+        before = before.filter(F.col("batch_id") < F.lit(batch_id))
+    return before.groupBy("topic", "partition").agg(F.min("from_offset").alias("_first"), F.max("until_offset").alias("_end"))
+
+
+def write_offset_audit(batch: DataFrame, audit_dir: str, batch_id: int, relayed_at: datetime | None = None) -> None:
+    """Record the offsets that this batch (topic, partition, offset) read of each partition, replacing a replayed batch's rows.
+
+    A partition's range starts where its previous batch's range ended, so ranges
+    meet without holes even across offset gaps, and never overlap. Late records
+    within the ranges so far are counted in ``records`` and move no range. Late
+    records from below them all get a range of their own, which ends where the
+    others begin; only then has a partition two rows. Partitions the batch did not
+    read get none. The per-partition map of ends is kept beside the audit
+    (``_positions``, ignored by readers of the audit), so the work per batch does
+    not grow with the number of earlier batches.
     """
-    ranges = offset_ranges(batch)
-    previous = _previous_ends(batch.sparkSession, audit_dir, batch_id)
-    if previous is not None:
-        ranges = ranges.join(previous, "partition", "left").select(
-            "partition",
-            F.coalesce("_previous_until", "from_offset").alias("from_offset"),
-            F.greatest("_previous_until", "until_offset").alias("until_offset"),
-            "records",
-        )
-    # One row per partition read in this batch, so keeping it for two writes is cheap.
+    spark = batch.sparkSession
+    previous = _previous_ends(spark, audit_dir, batch_id)
+    if previous is None:
+        previous = spark.createDataFrame([], "topic string, partition int, _first bigint, _end bigint")
+    offset, key = F.col("offset"), ["topic", "partition"]
+    placed = batch.join(previous, key, "left").withColumn("_below", F.coalesce(offset < F.col("_first"), F.lit(False)))
+    ranges = placed.groupBy(*key, "_below", "_first", "_end").agg(F.min("offset").alias("_min"), F.max("offset").alias("_max"), F.count("*").alias("records"))
+    ranges = ranges.select(
+        *key,
+        F.when(F.col("_below"), F.col("_min")).otherwise(F.coalesce("_end", "_min")).alias("from_offset"),
+        F.when(F.col("_below"), F.col("_first")).otherwise(F.greatest("_end", F.col("_max") + 1)).alias("until_offset"),
+        "records",
+        F.lit(relayed_at or datetime.now(timezone.utc)).alias("relayed_at"),
+    )
+    # A row or two per partition read in this batch, so keeping them for two writes is cheap.
     ranges = ranges.persist()
     try:
         write_batch(ranges.coalesce(1), audit_dir, batch_id)
-        ends = ranges.select("partition", "until_offset")
-        if previous is not None:
-            ends = ends.join(previous, "partition", "full_outer").select(
-                "partition", F.coalesce("until_offset", "_previous_until").alias("until_offset")
-            )
+        known = previous.select(*key, F.col("_first").alias("from_offset"), F.col("_end").alias("until_offset"))
+        ends = ranges.select(known.columns).union(known).groupBy(*key).agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
         write_batch(ends.coalesce(1), f"{audit_dir}/_positions", batch_id)
     finally:
         ranges.unpersist()
@@ -95,6 +96,12 @@ def offset_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
     return spark.read.parquet(audit_dir).select("batch_id", "partition", "from_offset", "until_offset", "records")
 
 
+def relay_batches(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """The audit as a table of batches: ``batch_id, topic, partition, from_offset, until_offset, relayed_at``."""
+    written = read_written(spark, audit_dir, RELAY_BATCHES_SCHEMA)
+    return spark.createDataFrame([], RELAY_BATCHES_SCHEMA) if written is None else written.select(*RELAY_BATCHES_SCHEMA.names)
+
+
 def offset_audit_summary(spark: SparkSession, audit_dir: str) -> DataFrame:
     """One row per partition over all batches: first offset, end offset and records read."""
     return offset_audit(spark, audit_dir).groupBy("partition").agg(
@@ -115,16 +122,19 @@ def start_relay(
     keyed: bool = False,
     dedupe: bool = True,
     audit_dir: str | None = None,
+    positions: GroupPositions | None = None,
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Relay a stream of topic records to ``target_topic``.
 
     ``sink='kafka'`` publishes to ``brokers``; ``sink='archive'`` writes the
-    target topic as Parquet under ``target_dir/target_topic``. ``keyed`` sends
+    target topic as Parquet under ``target_dir/target_topic``, a folder for this
+    ``checkpoint`` alone, since batches replace folders by number. ``keyed`` sends
     the source key with each record (otherwise no key). ``dedupe`` drops repeated
     deliveries of a record (needed for archives; a Kafka source never repeats an
-    offset). ``audit_dir`` also records per-batch offset ranges.
+    offset). ``audit_dir`` also records per-batch offset ranges and relay times.
+    ``positions`` saves how far its group has read, once the target accepted a batch.
     """
     if sink not in SINKS:
         raise ValueError(f"unknown sink {sink!r}; choose one of {SINKS}")
@@ -132,9 +142,11 @@ def start_relay(
     out_columns = ["key", "value"] if keyed else ["value"]
     target_path = f"{target_dir}/{target_topic}" if sink == "archive" else None
 
+    # The batch is read again only when something is recorded about it.
+    recorded = audit_dir is not None or positions is not None
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice only when the audit is kept as well.
-        if audit_dir:
+        if recorded:
             batch = batch.persist()
         try:
             out = batch.select(*out_columns)
@@ -147,10 +159,13 @@ def start_relay(
                 )
             else:
                 write_batch(out, target_path, batch_id)
+            read = batch.select("topic", "partition", "offset")
             if audit_dir:
-                write_offset_audit(batch.select("partition", "offset"), audit_dir, batch_id)
+                write_offset_audit(read, audit_dir, batch_id, datetime.now(timezone.utc))
+            if positions:
+                positions.save_batch(read, batch_id)
         finally:
-            if audit_dir:
+            if recorded:
                 batch.unpersist()
 
     writer = relayed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -17,6 +17,7 @@ TABLES = [
     "people_json",
     "topic_messages",
     "consumer_offsets",
+    "relay_batches",
 ]
 
 

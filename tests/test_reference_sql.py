@@ -57,6 +57,7 @@ CASES = [
     (topics.topic_start_offsets, topics.TOPIC_START_OFFSETS_SQL),
     (topics.topic_offset_ranges, topics.TOPIC_OFFSET_RANGES_SQL),
     (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
+    (topics.topic_relay_lag_per_batch, topics.TOPIC_RELAY_LAG_PER_BATCH_SQL),
     (topics.topic_duplicate_deliveries, topics.TOPIC_DUPLICATE_DELIVERIES_SQL),
 ]
 

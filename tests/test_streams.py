@@ -8,12 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators.topics import decode_records, distinct_records, format_messages
+from kestrel.operators.topics import decode_records, distinct_records, format_messages, relay_lag_per_batch
 from kestrel.sources.linefeed import _with_reconnect
 from kestrel.sources.streams import line_stream, topic_stream
-from kestrel.sources.tables import TOPIC_RECORD_SCHEMA, WORD_LINES_SCHEMA
+from kestrel.sources.tables import RELAY_BATCHES_SCHEMA, TOPIC_RECORD_SCHEMA, WORD_LINES_SCHEMA
 from kestrel.streaming import lines as line_jobs
-from kestrel.streaming.relay import archived_topic, offset_audit, offset_audit_summary, start_relay
+from kestrel.streaming.relay import archived_topic, offset_audit, offset_audit_summary, relay_batches, start_relay, write_offset_audit
 from kestrel.streaming.reports import report_table, start_annual_sales
 
 
@@ -97,6 +97,23 @@ def test_relay_restarts_with_new_partitions_and_repeats(spark, scratch):
             assert start == until
 
 
+def test_relay_records_its_own_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, offsets in enumerate([(3, 4, 9), (10, 12)]):
+        land(spark, [record(0, o, b"k", b"v") for o in offsets], TOPIC_RECORD_SCHEMA, landing, f"p{i}")
+        source = topic_stream(spark, "src", "archive", archive_dir=f"{landing}/*", archive_glob="*.parquet")
+        start_relay(source, f"{scratch}/ck", target_topic="dst", sink="archive", target_dir=f"{scratch}/topics",
+                    audit_dir=f"{scratch}/audit", available_now=True)
+    batches = relay_batches(spark, f"{scratch}/audit")
+    assert batches.schema == RELAY_BATCHES_SCHEMA
+    ranges = [tuple(r)[:5] for r in batches.orderBy("batch_id").collect()]
+    assert [r[1:] for r in ranges] == [("src", 0, 3, 10), ("src", 0, 10, 13)]
+    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{landing}/*")
+    lag = relay_lag_per_batch(records, batches).orderBy("batch_id").collect()
+    assert [r.records for r in lag] == [3, 2]
+    assert all(r.avg_delay_s == r.max_delay_s > 0 for r in lag)
+
+
 def test_keyed_relay_keeps_source_keys(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, [record(0, 1, b"k1", b"v1"), record(0, 2, None, b"v2")], TOPIC_RECORD_SCHEMA, landing, "p0")
@@ -198,13 +215,23 @@ def test_de_duplication_holds_across_restarts(spark, scratch):
     assert got == ["key:k value:v1", "key:k value:v2"]
 
 
+def audited(spark, folder, batches):
+    """The audit rows and their summary after ``batches`` of offsets of one partition."""
+    for batch_id, offsets in enumerate(batches):
+        write_offset_audit(spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint"), folder, batch_id)
+    rows = offset_audit(spark, folder).orderBy("batch_id", "from_offset").collect()
+    return [tuple(r)[2:] for r in rows], tuple(offset_audit_summary(spark, folder).first())
+
+
 def test_offset_ranges_never_overlap_when_records_arrive_late(spark, scratch):
-    from kestrel.streaming.relay import write_offset_audit
+    rows, _ = audited(spark, f"{scratch}/audit", [[10, 14], [12], [15]])
+    assert rows == [(10, 15, 2), (15, 15, 1), (15, 16, 1)]
+
 
-    for batch_id, offsets in enumerate([[10, 14], [12], [15]]):
-        write_offset_audit(spark.createDataFrame([(0, o) for o in offsets], "partition int, offset bigint"), f"{scratch}/audit", batch_id)
-    audit = offset_audit(spark, f"{scratch}/audit").orderBy("batch_id").collect()
-    assert [(r.from_offset, r.until_offset, r.records) for r in audit] == [(10, 15, 2), (15, 15, 1), (15, 16, 1)]
+def test_offset_ranges_span_late_records_below_the_first(spark, scratch):
+    rows, summary = audited(spark, f"{scratch}/audit", [[10, 14], [5, 12], [2, 15, 20]])
+    assert rows == [(10, 15, 2), (5, 10, 1), (15, 15, 1), (2, 5, 1), (15, 21, 2)]
+    assert summary == (0, 2, 21, 7)
 
 
 def test_kafka_starting_offsets_json():
