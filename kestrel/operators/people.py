@@ -17,22 +17,32 @@ from kestrel.operators.rows import rows_where
 PEOPLE_COLUMNS = ["id", "name", "age"]
 
 
-def _json_integer(v: Column, path: str) -> Column:
-    field = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(field) == F.lit("BIGINT"), F.try_variant_get(v, path, "bigint"))
+def json_integer(field: Column) -> Column:
+    """A VARIANT as BIGINT when it is a JSON integer that fits 64 bits, else null."""
+    return F.when(F.schema_of_variant(field) == F.lit("BIGINT"), F.try_variant_get(field, "$", "bigint"))
 
 
-def _json_string(v: Column, path: str) -> Column:
-    field = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.try_variant_get(v, path, "string"))
+def json_string(field: Column) -> Column:
+    """A VARIANT as text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
 
 
-def json_object(value: Column) -> Column:
-    """The value parsed as VARIANT when it is exactly one JSON object, else null."""
-    # The parser stops after the first complete value, so a mark behind the object shows whether it was all.
-    marked = F.when(value.rlike(r"\A\s*\{"), F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]'))))
-    alone = (F.try_variant_get(marked, "$[1]", "string") == "end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
+# JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(value: Column, *fields: str) -> Column:
+    """A struct of ``fields`` as VARIANTs when the value is exactly one JSON object, else null.
+
+    Without ``fields`` it is a map of all of them. Where an object has a field more than once, the last one counts.
+    """
+    kind = f"struct<{', '.join(f'{f}: variant' for f in fields)}>" if fields else "map<string, variant>"
+    # The parser stops after the first complete value. A mark behind the object shows whether it was all, and as the
+    # mark is a digest of the value, no value can hold it.
+    mark = F.md5(value)
+    marked = F.when(value.rlike(r"\A\s*\{"), F.concat(F.lit('{"v":'), value, F.lit(',"end":"'), mark, F.lit('"}')))
+    parsed = F.from_json(marked, f"struct<v: {kind}, end: string>", _STRICT)
+    return F.when(parsed["end"] == mark, parsed["v"])
 
 
 def parse_people_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -43,14 +53,14 @@ def parse_people_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     Unknown fields are ignored and missing fields give null.
     """
     value = F.col(value_col)
-    parsed = lines.select(value.alias("_raw"), json_object(value).alias("_v"))
+    parsed = lines.select(value.alias("_raw"), json_object(value, *PEOPLE_COLUMNS).alias("_v"))
     blank = F.col("_raw").rlike(r"\A\s*\z")
     status = F.when(blank, F.lit("blank")).when(F.col("_v").isNull(), F.lit("malformed")).otherwise(F.lit("valid"))
     v = F.col("_v")
     return parsed.select(
-        _json_integer(v, "$.id").alias("id"),
-        _json_string(v, "$.name").alias("name"),
-        _json_integer(v, "$.age").alias("age"),
+        json_integer(v["id"]).alias("id"),
+        json_string(v["name"]).alias("name"),
+        json_integer(v["age"]).alias("age"),
         status.alias("status"),
         F.when(status == F.lit("malformed"), F.col("_raw")).alias("raw"),
     )
@@ -97,9 +107,7 @@ def infer_json_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     objects = lines.select(json_object(F.col(value_col)).alias("v")).filter(F.col("v").isNotNull())
     total = objects.count()
-    fields = objects.select(
-        F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("name", "value")
-    )
+    fields = objects.select(F.explode("v").alias("name", "value"))
     per_field = fields.groupBy("name").agg(
         F.count_if(F.col("value").isNotNull() & ~F.is_variant_null("value")).alias("_present"),
         F.schema_of_variant_agg(F.when(~F.is_variant_null("value"), F.col("value"))).alias("type"),
@@ -112,7 +120,9 @@ __all__ = [
     "age_filter",
     "age_filter_sql",
     "infer_json_fields",
+    "json_integer",
     "json_object",
+    "json_string",
     "malformed_people",
     "parse_people_json",
     "preview",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.messages import relay_message, utf8_text
 from kestrel.functions.time import epoch_millis_wall_time, hour_of_day
 from kestrel.operators.deliveries import first_deliveries
-from kestrel.operators.people import json_object
+from kestrel.operators.people import json_integer, json_object
 from kestrel.operators.rows import rows_where
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -161,9 +161,7 @@ def messages_per_hour(records: DataFrame, topic: str, zone: str = "UTC") -> Data
     Records whose value is not a JSON object with an integer ``ts`` count nowhere.
     """
     texts = of_topic(records, topic).select("partition", "offset", utf8_text(F.col("value")).alias("text"))
-    v = json_object(F.col("text"))
-    ts_field = F.try_variant_get(v, "$.ts", "variant")
-    millis = F.when(F.schema_of_variant(ts_field) == F.lit("BIGINT"), F.try_variant_get(v, "$.ts", "bigint"))
+    millis = json_integer(json_object(F.col("text"), "ts")["ts"])
     # Copies of a record carry the same value, so de-duplicating the small
     # (partition, offset, millis) rows counts each record once without
     # shuffling message bodies.

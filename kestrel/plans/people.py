@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import people
+from kestrel.operators.rows import rows_where
 from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
@@ -27,7 +28,8 @@ def people_json_scan(spark: SparkSession, tables_dir: str, out_dir: str | None =
     lines give no row. The typed rows are returned, read with the declared schema.
     """
     out = out_dir or run_dir(spark, "people_json_scan")
-    classified = _classified(spark, tables_dir).filter(F.col("status") != F.lit("blank"))
+    classified = _classified(spark, tables_dir)
+    classified = rows_where(classified, F.col("status") != F.lit("blank"), classified.columns)
     classified.write.partitionBy("status").parquet(out)
     return (
         spark.read.schema(PEOPLE_SCHEMA + ", raw string, status string")
@@ -48,12 +50,12 @@ def people_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_age_filter(spark: SparkSession, tables_dir: str, bound: int = 20) -> DataFrame:
-    """People older than ``bound``, through SQL over the ``people`` view.
+    """People older than ``bound``, through SQL over the ``people`` view and through a column expression.
 
-    ``kestrel.operators.people.age_filter`` is the same filter as a column
-    expression; both return the same rows.
+    Both say the same, so the second keeps every row of the first.
     """
-    return people.age_filter_sql(spark, people.valid_people(_classified(spark, tables_dir)), bound)
+    selected = people.age_filter_sql(spark, people.valid_people(_classified(spark, tables_dir)), bound)
+    return people.age_filter(selected, bound)
 
 
 def people_json_export(

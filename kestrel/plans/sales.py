@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import sales
+from kestrel.operators import baskets, forecast, sales
 from kestrel.operators.sql import register_views, sql_query
 from kestrel.session import run_dir
 from kestrel.sources.delimited import (
@@ -152,6 +152,21 @@ def annual_sales_from_text(
     return sales.annual_sales(headers, lines, calendar, scale)
 
 
+def items_bought_together(spark: SparkSession, tables_dir: str, per_mille: int = 1) -> DataFrame:
+    """Pairs of items that many orders hold together, for placement and offers."""
+    return baskets.items_bought_together(read_table(spark, tables_dir, "stock_details"), per_mille)
+
+
+def location_sales_forecast(spark: SparkSession, tables_dir: str, year: int = 2011) -> DataFrame:
+    """Each location's monthly sales of ``year`` as forecast from the years before, beside the actual ones."""
+    headers, lines, calendar = _inputs(spark, tables_dir)
+    months = forecast.location_months(headers, lines, calendar)
+    path = run_dir(spark, "location_months")
+    months.write.parquet(path)
+    forecasts = forecast.forecast_locations(spark.read.schema(months.schema).parquet(path), year)
+    return forecasts.join(calendar.select("years").distinct(), "years", "left_semi").select("locationid", "years", "forecast_amount", "actual_amount")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL: what each report returns, stated over the raw tables.
 
@@ -270,3 +285,19 @@ ANNUAL_SALES_FROM_TEXT_SQL = ANNUAL_SALES_SQL.replace(
     "JOIN (SELECT * FROM stock_details WHERE rownum IS NOT NULL AND number IS NOT NULL"
     " AND price IS NOT NULL AND amount IS NOT NULL) b ON",
 )
+
+# Pairs held by at least two orders and by one in a thousand.
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT ordernumber, itemid FROM stock_details),
+n AS (SELECT COUNT(DISTINCT ordernumber) AS orders FROM stock_details),
+items AS (SELECT itemid, COUNT(*) AS orders FROM held GROUP BY itemid),
+pairs AS (
+    SELECT a.itemid AS item_a, b.itemid AS item_b, COUNT(*) AS pair_orders
+    FROM held a JOIN held b ON a.ordernumber = b.ordernumber AND a.itemid < b.itemid
+    GROUP BY 1, 2
+)
+SELECT p.item_a, p.item_b, p.pair_orders, a.orders AS orders_a, b.orders AS orders_b,
+       p.pair_orders * n.orders / (a.orders * b.orders) AS lift
+FROM pairs p JOIN items a ON a.itemid = p.item_a JOIN items b ON b.itemid = p.item_b, n
+WHERE p.pair_orders >= 2 AND p.pair_orders * 1000 >= n.orders
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import quality, text
+from kestrel.sources.files import text_scan
 from kestrel.sources.tables import read_table
 
 
@@ -48,6 +49,11 @@ def token_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.token_validation_summary(_lines(spark, tables_dir))
 
 
+def word_count_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of all text files in ``folder``; a line ends at LF, CR or both."""
+    return text.word_count(text_scan(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL. TOKENS_SQL is a CTE body naming every token occurrence.
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import weblog
+from kestrel.operators import playback, usage, weblog
+from kestrel.operators.topics import of_topic
 from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
@@ -101,6 +102,22 @@ def cdn_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.late_lines(_valid_log(spark, tables_dir, "log_file", "ts"))
 
 
+def cdn_client_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client: its requests without a pause of more than ``gap_minutes``."""
+    return usage.client_visits(_valid_log(spark, tables_dir, "ip", "ts", "bytes"), gap_minutes)
+
+
+def cdn_bandwidth_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily 95th-percentile and peak bandwidth of each edge node."""
+    return usage.node_bandwidth(_valid_log(spark, tables_dir, "log_file", "ts", "bytes"))
+
+
+def playback_errors_with_requests(spark: SparkSession, tables_dir: str, topic: str = "edge-events", minutes: int = 10) -> DataFrame:
+    """Each playback error with the requests its client made in the ``minutes`` before, and how many failed."""
+    errors = playback.playback_errors(of_topic(read_table(spark, tables_dir, "topic_messages"), topic))
+    return playback.errors_with_requests(errors, _valid_log(spark, tables_dir, "ip", "ts", "http_status"), minutes)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL. VALID_LOG_SQL is a CTE body naming the valid, typed lines.
 
@@ -199,3 +216,31 @@ classified AS (
 SELECT log_file, reason, COUNT(*) AS lines, MIN(value) AS example
 FROM classified WHERE reason IS NOT NULL GROUP BY log_file, reason
 """
+
+CDN_CLIENT_VISITS_SQL = (
+    "WITH" + VALID_LOG_SQL
+    + """, marked AS (
+    SELECT *, CASE WHEN ts - LAG(ts) OVER (PARTITION BY ip ORDER BY ts) > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS begins
+    FROM valid_log
+),
+numbered AS (SELECT *, SUM(begins) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM marked)
+SELECT ip, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS requests, CAST(SUM(bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY ip, visit"""
+)
+
+# Every node and day is laid out over all 288 intervals of the day.
+CDN_BANDWIDTH_P95_SQL = (
+    "WITH" + VALID_LOG_SQL
+    + """, used AS (
+    SELECT string_split(log_file, '/')[1] AS node, CAST(ts AS DATE) AS day, (hour(ts) * 60 + minute(ts)) // 5 AS slot, SUM(bytes) AS bytes
+    FROM valid_log GROUP BY 1, 2, 3
+),
+grid AS (SELECT node, day, slot FROM (SELECT DISTINCT node, day FROM used), (SELECT unnest(range(288)) AS slot)),
+rates AS (
+    SELECT node, day, COALESCE(bytes, 0) * 8 / 300 AS bps,
+           ROW_NUMBER() OVER (PARTITION BY node, day ORDER BY COALESCE(bytes, 0) DESC) AS place
+    FROM grid LEFT JOIN used USING (node, day, slot)
+)
+SELECT node, day, CAST(MAX(bps) FILTER (WHERE place = 15) AS DOUBLE) AS p95_bps, CAST(MAX(bps) AS DOUBLE) AS peak_bps
+FROM rates GROUP BY node, day"""
+)

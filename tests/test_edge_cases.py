@@ -312,3 +312,10 @@ def test_validation_counts_come_from_the_same_pass(spark, scratch):
     valid.write.parquet(f"{scratch}/valid")
     assert sorted(r.number for r in spark.read.parquet(f"{scratch}/valid").collect()) == [-3, 1, 7]
     assert observation.get == {"tokens": 6, "valid_tokens": 3, "rejected_tokens": 3}
+
+
+def test_a_repeated_json_field_counts_with_its_last_value(spark):
+    lines = spark.createDataFrame([('{"id":1,"id":2,"age":30}',), ('{"id":9},"end"] x',)], "value string")
+    classified = people.parse_people_json(lines)
+    assert [tuple(r) for r in people.valid_people(classified).collect()] == [(2, None, 30)]
+    assert [r.value for r in people.malformed_people(classified).collect()] == ['{"id":9},"end"] x']

@@ -21,6 +21,7 @@ CASES = [
     (sales.orders_without_calendar_date, sales.ORDERS_WITHOUT_CALENDAR_DATE_SQL),
     (sales.orphan_order_lines, sales.ORPHAN_ORDER_LINES_SQL),
     (sales.duplicate_calendar_dates, sales.DUPLICATE_CALENDAR_DATES_SQL),
+    (sales.items_bought_together, sales.ITEMS_BOUGHT_TOGETHER_SQL),
     (weblog.cdn_log_parse, weblog.CDN_LOG_PARSE_SQL),
     (weblog.cdn_requests_per_ip, weblog.CDN_REQUESTS_PER_IP_SQL),
     (weblog.cdn_status_traffic, weblog.CDN_STATUS_TRAFFIC_SQL),
@@ -36,6 +37,8 @@ CASES = [
     (weblog.cdn_day_hour_traffic, weblog.CDN_DAY_HOUR_TRAFFIC_SQL),
     (weblog.cdn_hourly_unique_ips, weblog.CDN_HOURLY_UNIQUE_IPS_SQL),
     (weblog.cdn_late_lines, weblog.CDN_LATE_LINES_SQL),
+    (weblog.cdn_client_visits, weblog.CDN_CLIENT_VISITS_SQL),
+    (weblog.cdn_bandwidth_p95, weblog.CDN_BANDWIDTH_P95_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (streams.stream_word_count_running, text.WORD_COUNT_SQL),

@@ -64,7 +64,8 @@ def test_custom_source_reads_each_file_once(spark, scratch):
 
 
 def test_only_one_whole_object_counts(spark):
-    values = {'{"id":1}': True, ' {"a":[1,{}]} ': True, '{"id":1}{"id":2}': False, '{"id":5} x}': False, '{"a":1}],["x"': False, '{"a":1},{"b":2}': False, "[1]": False, "": False}
+    values = {'{"id":1}': True, ' {"a":[1,{}]} ': True, '{"id":1}{"id":2}': False, '{"id":5} x}': False, '{"a":1}],["x"': False, '{"a":1},{"b":2}': False, "[1]": False, "": False,
+              '{"id":9},"end"] x': False, '{"id":9},"end":"x"} x': False, '{"id":1,"id":2,"age":30}': True, "{'id':1}": False, '{"id":NaN}': False}
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", json_object(F.col("v")).isNotNull().alias("ok"))
     assert {r.v: r.ok for r in rows.collect()} == values
 
