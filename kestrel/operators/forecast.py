@@ -22,45 +22,58 @@ def location_months(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -
     return facts.groupBy("locationid", "years").agg(F.sum("amount_sum").cast("double").alias("amount"))
 
 
-def _amount(month: int) -> Column:
-    return F.coalesce(F.element_at("amounts", F.lit(month)), F.lit(0.0))
+def _amounts(first_year: int, years: int = 1) -> Column:
+    """A location's amounts in all months of ``years`` years from ``first_year`` on, 0 where it sold nothing."""
+    months = F.array(*[F.lit(y * 100 + m) for y in range(first_year, first_year + years) for m in _MONTHS])
+    return F.transform(months, lambda m: F.coalesce(F.element_at("amounts", m), F.lit(0.0)))
+
+
+def _look_back(year: int, first_year: int) -> tuple[int, int]:
+    """The first year that a forecast for ``year`` looks at, and how many."""
+    start = max(first_year, year - _HISTORY)
+    return start, year - start
 
 
 def _usual(year: int, first_year: int) -> Column:
     """A location's median month in the years before ``year``."""
-    months = [_amount(y * 100 + m) for y in range(max(first_year, year - _HISTORY), year) for m in _MONTHS]
-    middle = len(months) // 2
-    ordered = F.array_sort(F.array(*months))
-    return (ordered[middle - 1] + ordered[middle]) / 2
-
-
-def _shared_factors(series: DataFrame, year: int, first_year: int) -> tuple[list[float], float]:
-    """Season by month and growth up to ``year``, over all locations; amounts far above the usual ones count less."""
-    years = range(max(first_year, year - _HISTORY), year)
-    usual = F.col("usual")
-    bounded = {(y, m): F.sum(F.least(_amount(y * 100 + m), 4 * usual)) for y in years for m in _MONTHS}
-    known = series.withColumn("usual", _usual(year, first_year)).filter(usual > 0)
-    row = known.agg(*[total.alias(f"{y}-{m}") for (y, m), total in bounded.items()]).first()
-    total = {key: row[i] or 0.0 for i, key in enumerate(bounded)}
-    mean = sum(total.values()) / len(total)
+    start, years = _look_back(year, first_year)
+    middle = years * 6
+    return F.transform(F.array(F.sort_array(_amounts(start, years))), lambda a: (a[middle - 1] + a[middle]) / 2)[0]
+
+
+def _shared_factors(series: DataFrame, year: int, first_year: int) -> list[tuple[float, float]]:
+    """Season, and season with growth up to ``year``, by month and over all locations.
+
+    A location's amounts count up to four times its usual month, so a few extreme orders don't make a season.
+    """
+    start, years = _look_back(year, first_year)
+    known = series.select(_usual(year, first_year).alias("usual"), F.posexplode(_amounts(start, years)).alias("month", "amount"))
+    totals = known.filter("usual > 0").groupBy("month").agg(F.sum(F.least("amount", 4 * F.col("usual"))).alias("total"))
+    total = {r.month: r.total for r in totals.collect()}
+    by_year = [sum(total.get(12 * y + m, 0.0) for m in range(12)) for y in range(years)]
+    mean = sum(by_year) / years / 12
     if mean <= 0:
-        return [1.0] * 12, 1.0
-    season = [sum(total[y, m] for y in years) / len(years) / mean for m in _MONTHS]
-    by_year = [sum(total[y, m] for m in _MONTHS) for y in years]
+        return [(1.0, 1.0)] * 12
     # From the middle of the years looked at to the year ahead, at the yearly pace from the first to the last.
-    steps = (len(years) + 1) / 2 / max(1, len(years) - 1)
-    return season, (by_year[-1] / by_year[0]) ** steps if min(by_year[0], by_year[-1]) > 0 else 1.0
+    steps = (years + 1) / 2 / max(1, years - 1)
+    growth = (by_year[-1] / by_year[0]) ** steps if min(by_year[0], by_year[-1]) > 0 else 1.0
+    season = [sum(total.get(12 * y + m, 0.0) for y in range(years)) / years / mean for m in range(12)]
+    return [(factor, factor * growth) for factor in season]
+
+
+def _models(series: DataFrame, year: int, first_year: int) -> dict[str, Column]:
+    """Forecasts for the twelve months of ``year``, by model, from sales before it."""
+    factors = _shared_factors(series, year, first_year)
 
+    def times_usual(factors: list[float]) -> Column:
+        usual = F.array(_usual(year, first_year))
+        return F.transform(usual, lambda u: F.transform(F.array(*[F.lit(f) for f in factors]), lambda f: u * f))[0]
 
-def _models(series: DataFrame, year: int, first_year: int) -> dict[str, list[Column]]:
-    """Forecasts for the months of ``year``, by model, from sales before it."""
-    usual = _usual(year, first_year)
-    season, growth = _shared_factors(series, year, first_year)
     return {
-        "usual": [usual for _ in _MONTHS],
-        "season": [usual * factor for factor in season],
-        "season and trend": [usual * factor * growth for factor in season],
-        "same month": [_amount((year - 1) * 100 + m) for m in _MONTHS],
+        "usual": times_usual([1.0] * 12),
+        "season": times_usual([season for season, _ in factors]),
+        "season and trend": times_usual([both for _, both in factors]),
+        "same month": _amounts(year - 1),
     }
 
 
@@ -79,10 +92,10 @@ def forecast_locations(months: DataFrame, year: int) -> DataFrame:
     errors: dict[str, float] = {}
     for past in range(max(first_year + 1, year - _TRIALS), year):
         models = _models(series, past, first_year)
-        missed = {name: sum((F.abs(f - _amount(past * 100 + m)) for m, f in zip(_MONTHS, forecasts)), F.lit(0.0)) for name, forecasts in models.items()}
+        missed = {name: F.aggregate(F.zip_with(found, _amounts(past), lambda f, a: F.abs(f - a)), F.lit(0.0), lambda x, y: x + y) for name, found in models.items()}
         row = series.agg(*[F.sum(error).alias(name) for name, error in missed.items()]).first()
         errors = {name: errors.get(name, 0.0) + (row[name] or 0.0) for name in missed}
     best = min(errors, key=errors.get) if errors else "same month"
-    chosen = _models(series, year, first_year)[best]
-    rows = [F.struct(F.lit(year * 100 + m).alias("years"), f.alias("forecast_amount"), _amount(year * 100 + m).alias("actual_amount")) for m, f in zip(_MONTHS, chosen)]
-    return series.select("locationid", F.inline(F.array(*rows)))
+    months = F.array(*[F.lit(year * 100 + m) for m in _MONTHS])
+    rows = F.arrays_zip(months.alias("years"), _models(series, year, first_year)[best].alias("forecast_amount"), _amounts(year).alias("actual_amount"))
+    return series.select("locationid", F.explode(rows).alias("row")).select("locationid", "row.*")
