@@ -165,8 +165,6 @@ def _member_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         rows = pa.RecordBatch.from_arrays(
             [batch.column("set_id"), batch.column("places"), _list_array(sets)], names=["set_id", "places", "shingles"]
         )
-        # Another text with the same id has a set of its own.
-        rows = rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
         # Of several texts under one id, only that of the wanted set counts.
         yield rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
 
@@ -216,7 +214,7 @@ def _group_comparison(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _visits(parts: DataFrame) -> DataFrame:
-    """Which groups each set must be compared with: set_id, group.
+    """Which groups each set must be compared with: set_id, group, and the tokens that they have in common.
 
     A set must share as many tokens with a group's union as it would at least with a similar member.
     """
@@ -231,7 +229,36 @@ def _visits(parts: DataFrame) -> DataFrame:
     groups = tokens.groupBy("set_id").agg(F.min("first").alias("group"))
     matrix = tokens.join(groups, "set_id").select("token", "group").distinct()
     overlap = tokens.join(matrix, "token").groupBy("set_id", "group", "least").agg(F.count("*").alias("tokens"))
-    return overlap.where("tokens >= least").select("set_id", "group")
+    return overlap.where("tokens >= least").select("set_id", "group", "tokens")
+
+
+def _first_places(visits: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Where sets are compared first, and a function that places those which must be compared again.
+
+    A large group is cut into blocks, and the set that has most in common with the group, its pivot, joins each of
+    them. Sets that are connected with the pivot are one component then and needn't be compared with each other. Only
+    the others are compared with the sets of all blocks, so the work grows with the group and not with its square.
+    """
+    groups = visits.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"), F.max_by("set_id", F.struct("tokens", "set_id")).alias("pivot"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    placed = visits.join(stored(groups, "groups"), "group").withColumn("low", block).select("set_id", "group", "blocks", "pivot", "low")
+    large = placed.where("blocks > 1")
+    pivots = large.select(F.col("pivot").alias("set_id"), "group", "low").distinct()
+    home = placed.select("set_id", "group", "low").union(pivots).withColumn("high", F.col("low"))
+
+    def rest(roots: DataFrame) -> DataFrame:
+        root = lambda of: roots.select(F.col("node").alias(of), F.col("component").alias(f"{of}_root"))
+        rooted = large.join(root("set_id"), "set_id", "left").join(root("pivot"), "pivot", "left")
+        apart = F.coalesce("set_id_root", "set_id") != F.coalesce("pivot_root", "pivot")
+        apart = stored(rooted.where(apart).select("set_id", "group", "blocks"), "apart")
+        again = apart.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("again"))
+        part = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("again")).cast("int")
+        everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low")
+        visitors = apart.join(again, "group").select("set_id", "group", everywhere, part.alias("high"))
+        hosts = large.join(again, "group").select("set_id", "group", "low", F.explode(F.sequence(F.lit(0), F.col("again") - 1)).alias("high"))
+        return visitors.union(hosts)
+
+    return home, rest
 
 
 def link_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -263,28 +290,27 @@ def _linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
         partial(_part_rows, words=words, percent=percent), "set_id long, least int, parts array<long>"
     )
     visits = stored(_visits(parts), "group-visits")
-    # A large group is cut into blocks, and each pair of blocks is compared in a task of its own.
-    blocks = visits.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")).where("group IS NOT NULL")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    placed = (
-        visits.join(blocks, "group")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    # Texts meet all places of their set at once, so the long lists of shingles move only to be compared.
-    places = placed.groupBy("set_id").agg(F.collect_list(F.struct("group", "low", "high")).alias("places"))
-    wanted = stored(firsts.join(places, "set_id"), "compared-sets")
-    members = texts.join(wanted, "doc_id").mapInArrow(
-        partial(_member_rows, words=words),
-        "set_id long, places array<struct<group:long,low:int,high:int>>, shingles array<long>",
-    )
-    links = (
-        members.select("set_id", "shingles", F.inline("places"))
-        .groupBy("group", "low", "high")
-        .applyInArrow(_group_comparison(percent), "a long, b long")
-    )
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+
+    def links(placed: DataFrame, label: str) -> DataFrame:
+        """Links among the sets that are placed together (set_id, group, low, high)."""
+        # Texts meet all places of their set at once, so the long lists of shingles move only to be compared.
+        places = placed.groupBy("set_id").agg(F.collect_set(F.struct("group", "low", "high")).alias("places"))
+        wanted = stored(firsts.join(places, "set_id"), label)
+        # The sets to compare grow with the documents, so they are never sent to all tasks.
+        members = texts.join(wanted.hint("merge"), "doc_id").mapInArrow(
+            partial(_member_rows, words=words),
+            "set_id long, places array<struct<group:long,low:int,high:int>>, shingles array<long>",
+        )
+        together = members.select("set_id", "shingles", F.inline("places")).groupBy("group", "low", "high")
+        return together.applyInArrow(_group_comparison(percent), "a long, b long")
+
+    home, rest = _first_places(visits)
+    found = stored(links(home, "compared-sets"), "set-links")
+    roots = connected_components(found)
+    placed = stored(rest(roots), "unsettled-sets")
+    if not placed.isEmpty():
+        roots = connected_components(found.union(links(placed, "compared-again")))
+    roots = roots.withColumnRenamed("node", "set_id")
     rooted = firsts.join(roots, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = rooted.join(least, "component").select("set_id", "component", "component_id")
@@ -303,7 +329,7 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     linked = _linked_texts(docs, words, percent).where("doc_id IS NOT NULL AND n_shingles > 0")
     texts = linked.groupBy("doc_id", "component", "copy").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
     first = F.min("copy").over(Window.partitionBy("doc_id", "component"))
-    # The few texts with something to drop; all other rows pass without a shuffle of their texts.
+    # The texts with something to drop.
     decided = stored(
         texts.withColumn("spare", (F.col("component_id") < F.col("doc_id")) | (F.col("copy") > first))
         .where("spare OR copies > 1")
@@ -311,9 +337,11 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
         "spare-documents",
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    # Rows that are there several times; where ids are unique, none.
+    several = stored(decided.where("NOT spare").select("doc_id", "copy"), "repeated-documents")
     number = F.row_number().over(Window.partitionBy("doc_id", "copy").orderBy("row.text"))
-    repeated = rows.join(decided.where("NOT spare"), ["doc_id", "copy"], "left_semi").withColumn("number", number).where("number = 1")
-    return rows.join(decided, ["doc_id", "copy"], "left_anti").select("row.*").union(repeated.select("row.*"))
+    repeated = rows.join(several, ["doc_id", "copy"], "left_semi").withColumn("number", number).where("number = 1")
+    return rows.join(decided.hint("merge"), ["doc_id", "copy"], "left_anti").select("row.*").union(repeated.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

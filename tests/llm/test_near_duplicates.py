@@ -102,6 +102,36 @@ def test_different_texts_with_one_id_are_judged_apart(spark):
     assert sorted(tuple(r) for r in kept.collect()) == want
 
 
+def test_an_id_with_two_texts_of_which_one_has_a_near_copy(spark):
+    # Made-up texts: document 5 has a text like document 9's and an unrelated one.
+    long = [f"w{i}" for i in range(60)]
+    near, other = " ".join([*long, "end"]), " ".join(reversed(long))
+    docs = spark.createDataFrame([(5, " ".join(long)), (5, other), (9, near)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.component_id) for r in link_near_duplicates(docs, words=3, percent=90).collect())
+    assert found == [(5, 5), (5, 5), (9, 5)]
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs, words=3, percent=90).collect()) == sorted([(5, " ".join(long)), (5, other)])
+
+
+def test_a_large_group_is_compared_through_its_pivot(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 20)
+    # Made-up near copies of one text, each with one word of its own.
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[:i], "new", *base[i + 1 :]])) for i in range(200)]
+    placed = []
+    places = near_duplicates._first_places
+
+    def counted(visits):
+        home, rest = places(visits)
+        placed.append(home.count())
+        return home, lambda roots: placed.append(rest(roots).count()) or rest(roots)
+
+    monkeypatch.setattr(near_duplicates, "_first_places", counted)
+    found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=90).collect()
+    assert {r.component_id for r in found} == {0}
+    # Ten blocks and a pivot in each; nothing is left to compare.
+    assert placed[0] <= 2 * 200 and placed[1] == 0
+
+
 def test_empty_table(spark):
     assert link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
