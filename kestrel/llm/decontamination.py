@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm.storage import read_table, stored
 from kestrel.llm.textscan import NOT_ALPHANUMERIC, Chunk, Spans, find_words, text_chunks, word_values
@@ -272,7 +273,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, ma
     found = find_contamination(docs, benchmark, window=window)
     n_hit = F.aggregate("hits", F.lit(0), lambda total, run: total + run[1] - run[0])
     kept = found.where(n_hit <= F.col("n_words") * max_share).select("row", "text", "hits")
-    cut = kept.mapInArrow(_cut_rows, f"row {docs.select(F.struct('*').alias('row')).schema['row'].dataType.simpleString()}, clean string")
+    cut = kept.mapInArrow(_cut_rows, T.StructType([kept.schema["row"], T.StructField("clean", T.StringType())]))
     return cut.select(*[F.col("clean").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

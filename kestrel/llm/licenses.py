@@ -133,8 +133,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     n_words (runs of ASCII letters and digits and non-ASCII characters), ``places`` (first word and label of
     each phrase of ``PHRASES``, A-Z as a-z), ``labels`` (sorted, of phrases and rules) and ``score`` (confidence
-    of the strongest detection, at least 0.5 with a phrase, 0 without any). A null text counts as empty.
+    of the strongest detection, at least 0.5 with a phrase, 0 without any). A null text counts as empty. An earlier
+    column ``license`` is replaced.
     """
+    docs = docs.drop("license")
     text = F.coalesce("text", F.lit(""))
     words = F.split(F.trim(F.regexp_replace(_ascii_lower(text), _BETWEEN_WORDS, " ")), " ")
 

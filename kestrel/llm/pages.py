@@ -34,7 +34,7 @@ STOP_WORDS = frozenset(
 
 # Elements whose content is never text of the page, and those that hold no article text.
 _UNSEEN = "script style noscript template svg iframe object title textarea select button".split()
-_ASIDE = frozenset("nav footer aside form dialog menu header".split())
+_ASIDE = frozenset("nav footer aside dialog menu header".split())
 _ARTICLE = frozenset("article main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
@@ -42,7 +42,7 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-_SECTIONS = _ASIDE | _ARTICLE | frozenset("div section ul ol table figure span".split())
+_SECTIONS = _ASIDE | _ARTICLE | frozenset("form div section ul ol table figure span".split())
 
 # Names of classes and ids that mark a section beside the article: by what its text is, and by its place on the page.
 # States of the page (has-sidebar, comments-open) and names of page builders (elementor-widget) say nothing.
@@ -118,7 +118,7 @@ class _Section(NamedTuple):
 
 
 class _Named:
-    """A section whose name says that it stands beside the article."""
+    """A section whose name, or kind, says that it stands beside the article."""
 
     def __init__(self, around: int, by_text: bool) -> None:
         self.around, self.by_text = around, by_text
@@ -189,7 +189,8 @@ def page_blocks(html: str) -> list[Block]:
             else:
                 names = _NAMES.findall(tag.attributes)
                 by_text = any(_BESIDE_TEXT.search(n) for n in names)
-                if by_text or any(_BESIDE_PLACE.search(n) for n in names):
+                # A form stands beside the article, unless it is wrapped around the whole page.
+                if by_text or tag.name == "form" or any(_BESIDE_PLACE.search(n) for n in names):
                     named.append(_Named(inside, by_text))
                     inside = len(named) - 1
             sections.append(_Section(tag.name, aside, around.in_article or tag.name in _ARTICLE, inside))
@@ -223,7 +224,7 @@ def _first_pass(blocks: list[Block]) -> list[bool | None]:
     covered = sum(common for common, _ in counts) >= 0.1 * sum(words for _, words in counts)
 
     def decide(block: Block, common: int, words: int) -> bool | None:
-        if block.link_share > 0.5:
+        if block.link_share > 0.5 and not block.in_article:
             return False
         if not words:
             return None
@@ -239,8 +240,12 @@ def _first_pass(blocks: list[Block]) -> list[bool | None]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by an empty line; empty if there is none."""
     blocks = [b for b in page_blocks(html or "") if not b.beside]
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+    # Article elements may also be teasers: they are the article if they hold most of the running text.
+    running = [(len(b.text), b.in_article) for b in blocks if _is_running(b)]
+    if 2 * sum(size for size, inside in running if inside) >= sum(size for size, _ in running):
+        blocks = [b for b in blocks if b.in_article] or blocks
+    else:
+        blocks = [b._replace(in_article=False) for b in blocks]
     decided = _first_pass(blocks)
     # For each block the nearest decision before and after it, with its distance.
     before: list[tuple[int, bool] | None] = []

@@ -109,8 +109,10 @@ _FEATURES = (
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct column ``personal``: the ``base`` spans of the patterns and the ``proposals``.
 
-    Each proposal carries its features as bits, and whether it overlaps a base span. A null text is empty.
+    Each proposal carries its features as bits, and whether it overlaps a base span. A null text is empty. An earlier
+    column ``personal`` is replaced.
     """
+    docs = docs.drop("personal")
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_spans(text, kind, gate, pattern) for kind, (gate, pattern) in PATTERNS.items()])
     proposals = F.concat(*[_spans(text, kind, gate, pattern) for kind, (gate, pattern) in GENERATORS.items()])
@@ -124,7 +126,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         return F.struct(p["start"].alias("start"), p["end"].alias("end"), bits.alias("bits"), known.alias("known"))
 
     both = F.struct("personal.base", F.transform("personal.proposals", described).alias("proposals"))
-    return searched.withColumn("both", F.explode(F.array(both))).drop("personal").withColumnRenamed("both", "personal")
+    return searched.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array(both)).alias("personal"))
 
 
 Tree = tuple[int, int, tuple[float, float, float, float]]

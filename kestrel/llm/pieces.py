@@ -1,28 +1,31 @@
 """Encode texts into the pieces of a SentencePiece vocabulary, and decode them again.
 
-Each distinct word of a batch becomes a lattice once: its substrings that are pieces, looked up in the piece
-table. Folding the lattice by the pieces' merge order gives the same ids as the vocabulary's own tokenizer.
+Each distinct word of a stretch of texts becomes a lattice once: its substrings that are pieces, looked up in the
+piece table. Folding the lattice by the pieces' merge order gives the same ids as the vocabulary's own tokenizer.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm.storage import read_table
+from kestrel.llm.textscan import Chunk, text_chunks
 
 _SPACE = "▁"
-# A word with the spaces before it; no piece has a space after another character.
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _CACHED_WORDS = 300_000
+# Bytes of text whose distinct words are encoded together.
+_STRETCH = 4 << 20
 
 
 class PieceTable:
@@ -90,32 +93,48 @@ def _worker_table(model_file: str) -> tuple[PieceTable, dict[str, list[int]]]:
     return PieceTable(model_file), {}
 
 
-def encode_text(table: PieceTable, known: dict[str, list[int]], text: str) -> list[int]:
-    """The ids of a whole text; ``known`` remembers words."""
-    ids: list[int] = []
-    if not text:
-        return ids
-    for word in _WORD.findall(_SPACE + text.replace(" ", _SPACE)):
-        found = known.get(word)
-        if found is None:
-            found = table.encode_word(word)
+def _words(chunk: Chunk) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts, each with the spaces before it, and the number of words before each text.
+
+    No piece has a space after another character, so words are encoded apart. Every text begins with a space.
+    """
+    space = chunk.data == ord(" ")
+    begins = space & ~np.concatenate([[False], space[:-1]])
+    begins[chunk.bounds[:-1][np.diff(chunk.bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts, len(chunk.data))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(chunk.data))
+    return words.dictionary_encode(), np.searchsorted(starts, chunk.bounds)
+
+
+def _encode_words(table: PieceTable, known: dict[str, list[int]], words: list[str]) -> pa.Array:
+    """The ids of each word; ``known`` remembers words for later stretches."""
+    found = []
+    for word in words:
+        ids = known.get(word)
+        if ids is None:
+            ids = table.encode_word(word.replace(" ", _SPACE))
             if len(word) < 40:
                 if len(known) >= _CACHED_WORDS:
                     known.clear()
-                known[word] = found
-        ids += found
-    return ids
+                known[word] = ids
+        found.append(ids)
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
 
 
-def _encode_rows(batches: Iterator[pa.RecordBatch], model_file: str, rows: int = 200) -> Iterator[pa.RecordBatch]:
+def _encode_rows(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     table, known = _worker_table(model_file)
+    space, none = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
     for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            part = batch.slice(first, rows)
-            lists = [np.array(encode_text(table, known, t or ""), dtype=np.int32) for t in part.column("text").to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))
-            yield pa.RecordBatch.from_arrays([part.column("row"), ids], names=["row", "pieces"])
+        texts = pc.replace_substring(batch.column("text").cast(pa.large_string()).fill_null(""), _SPACE, " ")
+        texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
+        for chunk in text_chunks(texts, _STRETCH):
+            words, bounds = _words(chunk)
+            ids = _encode_words(table, known, words.dictionary.to_pylist()).take(words.indices)
+            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])[bounds]
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
+            yield pa.RecordBatch.from_arrays([batch.column("row").slice(chunk.first_row, len(pieces)), pieces], names=["row", "pieces"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -125,16 +144,18 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     piece become their bytes. A null or empty text has no pieces. ``model_file`` must exist on every executor.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(partial(_encode_rows, model_file=model_file), f"row {kind}, pieces array<int>")
+    schema = T.StructType([rows.schema["row"], T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(partial(_encode_rows, model_file=model_file), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with a column ``decoded``: the text that its ``pieces`` stand for.
+    """``encoded`` with a column ``decoded`` (replacing one of that name): the text that its ``pieces`` stand for.
 
     Restores every text exactly, except that the mark U+2581 comes back as a space.
     """
 
+    encoded = encoded.drop("decoded")
+
     def run(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(_worker_table(model_file)[0].bytes, pa.large_binary())
         for batch in batches:
@@ -150,8 +171,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
                 texts = [str(whole[low + 1 : high], "utf-8", "replace") for low, high in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, decoded string")
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
 
 
 def default_model_file() -> str:

@@ -42,6 +42,25 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text(f'<div class="sidebar"><main><p>Short.</p></main></div><div class="cookies">{STORY}</div>') == "Short."
 
 
+def test_a_teaser_element_is_not_the_article():
+    story = f"<h1>Title</h1><p>{STORY}</p><p>{STORY}</p><p>{STORY}</p>"
+    teaser = '<article><a href="2">Next</a></article>'
+    assert main_text(f"<div>{story}</div>{teaser}") == f"Title\n\n{STORY}\n\n{STORY}\n\n{STORY}"
+    assert main_text(f"<div>{story}</div><article><p>{STORY}</p></article>").startswith(f"Title\n\n{STORY}\n\n{STORY}\n\n{STORY}")
+
+
+def test_a_form_around_the_page_does_not_hide_it():
+    search = "<form>Search all of the pages that we have for you here in the archive <input></form>"
+    page = '<form action="page.aspx"><div><a href=1>One</a></div><div><h1>Title</h1><p>%s</p></div></form>' % STORY
+    assert main_text(page) == f"Title\n\n{STORY}"
+    assert main_text(f"{search}<div><p>{STORY}</p><p>{STORY}</p></div>") == f"{STORY}\n\n{STORY}"
+
+
+def test_links_inside_the_article_stay():
+    page = f'<article><h1><a href="/self">The title</a></h1><p>{STORY}</p><p><a href="x">{STORY}</a></p></article>'
+    assert main_text(page) == f"The title\n\n{STORY}\n\n{STORY}"
+
+
 def test_languages_without_listed_stop_words():
     stories = (
         "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, aby wspólnie obejrzeć pokaz sztucznych ogni nad rzeką.",

@@ -16,7 +16,7 @@ def test_odd_texts(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "   ", "a", " Hello  world\n a\t ", "▁x", "x" * 5000, "ab" * 3000, " " * 100, "Ω≈ç\U0001f600̀é", "<s></s><unk><0x0A>", "\r\n;\r", "　\xa0"]
     texts += ["".join(rng.choices("aeinorst THhé\n ▁1.;{}\U0001f600ß中", k=rng.randrange(60))) for _ in range(400)]
-    docs = spark.createDataFrame([(i, t, "p") for i, t in enumerate(texts)], "id int, text string, pieces string")
+    docs = spark.createDataFrame([(i, t, "p", 1) for i, t in enumerate(texts)], "id int, text string, pieces string, `a.b` int")
     model = SentencePieceProcessor(model_file=default_model_file())
     rows = decode_pieces(encode_pieces(docs, default_model_file()), default_model_file()).collect()
     assert {r["row"]["id"]: list(r.pieces) for r in rows} == {i: model.encode(t or "") for i, t in enumerate(texts)}
