@@ -43,9 +43,10 @@ def redact_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: the columns of each document, with its pieces instead of its text."""
+    """Encode the texts: the columns of each document, with its pieces and their number instead of its text."""
     encoded = encode_pieces(docs, default_model_file())
-    return encoded.select(*[f"row.{c}" for c in docs.columns if c != "text"], F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+    others = [c for c in docs.columns if c not in ("text", "n_pieces", "pieces")]
+    return encoded.select(*[F.col(f"row.`{c}`").alias(c) for c in others], F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 
 
 STAGES = [
