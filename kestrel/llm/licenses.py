@@ -7,6 +7,8 @@ notices that hold its keyword, and where detections overlap, the one of the stro
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,57 @@ LICENSES = {
     "all-rights-reserved": ("rights", r"all rights reserved", ""),
 }
 
+# Opening sentences of license texts, which seldom name the license: (keyword, regular expression).
+OPENINGS = {
+    "mit": ("permission", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    "boost": ("permission", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    "isc": ("permission", r"permission to use, copy, modify,? (?:and/or|and) distribute this software for any purpose with or without fee"),
+    "bsd": ("redistribution", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    "unlicense": ("unencumbered", r"this is free and unencumbered software released into the public domain"),
+    "cc-by": ("commons", r"creative commons attribution(?! ?-)"),
+    "cc-by-sa": ("commons", r"creative commons attribution ?- ?share ?alike"),
+    "cc-by-nc": ("commons", r"creative commons attribution ?- ?non ?commercial(?! ?-)"),
+    "cc-by-nd": ("commons", r"creative commons attribution ?- ?no ?deriv(?:ative)?s"),
+    "cc-by-nc-sa": ("commons", r"creative commons attribution ?- ?non ?commercial ?- ?share ?alike"),
+    "cc-by-nc-nd": ("commons", r"creative commons attribution ?- ?non ?commercial ?- ?no ?deriv(?:ative)?s"),
+}
+
+# Short identifiers, which count behind a tag or "licensed under": label and regular expression, without the version.
+IDENTIFIERS = {
+    "gpl": "gpl",
+    "lgpl": "lgpl",
+    "agpl": "agpl",
+    "gfdl": "gfdl",
+    "apache": "apache",
+    "mit": "mit",
+    "bsd-2-clause": "bsd-2-clause",
+    "bsd-3-clause": "bsd-3-clause",
+    "isc": "isc",
+    "mpl": "mpl",
+    "epl": "epl",
+    "eupl": "eupl",
+    "cddl": "cddl",
+    "artistic": "artistic",
+    "zlib": "zlib",
+    "boost": "bsl",
+    "unlicense": "unlicense",
+    "wtfpl": "wtfpl",
+    "ofl": "ofl",
+    "odbl": "odbl",
+    "psf": "psf",
+    "cc0": "cc0",
+    "cc-by": "cc-by",
+    "cc-by-sa": "cc-by-sa",
+    "cc-by-nc": "cc-by-nc",
+    "cc-by-nd": "cc-by-nd",
+    "cc-by-nc-sa": "cc-by-nc-sa",
+    "cc-by-nc-nd": "cc-by-nc-nd",
+}
+_TAG = "spdx-license-identifier:"
+
+# One of these words is in every notice; "cc" only as a word of its own. Texts without any are not searched.
+KEYWORDS = ("licen", "gnu", "cc0", "wtfpl", "reserved", "permission", "redistribution", "unencumbered", "commons", "cc-", "cc ", "cc\n", "cc\r", "cc\t")
+
 # Forms of notice around a license's name, weakest first, with the confidence that the text is under it.
 FORMS = (
     (r"\b{name}\b", 0.6),
@@ -63,10 +116,13 @@ def _notices() -> tuple[str, str]:
     """Regular expressions of all names of licenses, and of names with the words and the version around them."""
     # Where one name begins another, the longer one is tried first.
     names = "|".join(sorted((name for _, name, _ in LICENSES.values()), key=len, reverse=True))
+    openings = "|".join(sorted((opening for _, opening in OPENINGS.values()), key=len, reverse=True))
     around = "|".join(form.removeprefix(r"\b").removesuffix(r"{name}\b") for form, _ in FORMS[1:])
     version = r"(?:,? (?:version |v\.? ?)?[0-9]+(?:\.[0-9]+)*)?"
+    identifiers = "|".join(sorted(IDENTIFIERS.values(), key=len, reverse=True))
+    short = rf"{_TAG} ?[(a-z0-9.+)-]+(?: (?:and|or|with) [(a-z0-9.+)-]+)*|licen[cs]ed under (?:the )?(?:{identifiers})(?:-?v?[0-9]+(?:\.[0-9]+)*)?(?:\+|-only|-or-later)?(?![a-z0-9-])(?! licen[cs]e)"
     spaced = lambda regex: "(?i)" + regex.replace("[- ]", f"(?:-|{_SPACE})").replace(" ", _SPACE)
-    return spaced(rf"\b(?:{names})\b"), spaced(rf"\b(?:{around})?(?:{names}){version}\b")
+    return spaced(rf"\b(?:{names}|{openings}|{short})"), spaced(rf"\b(?:{openings}|{short}|(?:{around})?(?:{names}){version}\b)")
 
 
 _NAMES, _NOTICES = _notices()
@@ -88,9 +144,23 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
                 rules.append(
                     (f"{label}-{version}", keyword, form.format(name=rf"{name},? (?:version |v\.? ?)?{number}"), confidence)
                 )
+    rules += [(label, keyword, rf"\b{opening}", 1.0) for label, (keyword, opening) in OPENINGS.items()]
+    for label, identifier in IDENTIFIERS.items():
+        named = rf"\b(?:{_TAG} ?|licen[cs]ed under (?:the )?){identifier}"
+        rules.append((label, identifier, rf"{named}(?=v?[0-9]|[^a-z0-9]|$)", 1.0))
+        for version in LICENSES[label][2].split():
+            number = version.removesuffix(".0").replace(".", r"\.") + (r"(?:\.0)?" if version.endswith(".0") else "")
+            rules.append((f"{label}-{version}", identifier, rf"{named}-?v?{number}(?![0-9]|\.[0-9])", 1.0))
     return rules
 
 
+def _single(notice: Column) -> Column:
+    """A notice as an array; a tag that joins several identifiers gives one notice for each."""
+    listed = F.regexp_replace(F.substr(notice, F.lit(len(_TAG) + 1)), "[()]", "")
+    each = F.transform(F.split(listed, " (?:and|or|with) "), lambda i: F.concat(F.lit(_TAG), F.trim(i)))
+    return F.when(notice.startswith(_TAG), each).otherwise(F.array(notice))
+
+
 def _ascii_lower(text: Column) -> Column:
     upper = "".join(map(chr, range(65, 91)))
     return F.translate(text, upper, upper.lower())
@@ -145,12 +215,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     no_places = F.array().cast("array<struct<word:int,label:string>>")
     notices = F.transform(F.regexp_extract_all(text, F.lit(_NOTICES), F.lit(0)), lambda n: _ascii_lower(F.regexp_replace(n, _SPACE, " ")))
-    found = F.flatten(F.transform(F.array_distinct(notices), _detections))
+    found = F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(notices, _single))), _detections))
     no_found = F.array().cast("array<struct<label:string,confidence:double,start:int,end:int>>")
+    lower = F.lower(text)
+    named = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(k)) for k in KEYWORDS]) & text.rlike(_NAMES)
     scanned = F.struct(
         F.size(F.array_remove(F.split(text, _BETWEEN_WORDS), "")).cast("long").alias("n_words"),
         F.when(text.rlike(_PHRASE_GATE), F.transform(F.array(words), places)[0]).otherwise(no_places).alias("places"),
-        F.when(text.rlike(_NAMES), found).otherwise(no_found).alias("found"),
+        F.when(named, found).otherwise(no_found).alias("found"),
     )
     # The generator keeps the scan from running again for each field that is used.
     scanned_docs = docs.select("*", F.explode(F.array(scanned)).alias("license"))

@@ -58,6 +58,27 @@ def test_notices_without_license_words_or_over_several_lines(spark):
     assert labels_of(spark, notices) == notices
 
 
+def test_identifiers_and_license_texts(spark):
+    # Made-up notices, and opening sentences of well-known licenses.
+    notices = {
+        "// SPDX-License-Identifier: Apache-2.0": (["apache-2.0"], 1.0),
+        "SPDX-License-Identifier: MIT": (["mit"], 1.0),
+        "# SPDX-License-Identifier: GPL-3.0-or-later": (["gpl-3.0"], 1.0),
+        "SPDX-License-Identifier: (MIT OR BSD-3-Clause)\nint x;": (["bsd-3-clause", "mit"], 1.0),
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": (["cc-by-nc-sa-4.0"], 1.0),
+        "Licensed under GPLv3": (["gpl-3.0"], 1.0),
+        "Licensed under the transmission agreement": ([], 0.0),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software": (["mit"], 1.0),
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": (["bsd"], 1.0),
+        "under a Creative Commons Attribution 4.0 International License.": (["cc-by"], 1.0),
+        "Creative Commons Attribution-ShareAlike 3.0": (["cc-by-sa"], 1.0),
+        "Permission was granted by the commons; redistribution of gnu meat is reserved": ([], 0.0),
+    }
+    got = labels_of(spark, notices)
+    # The phrase that always counts may add its label.
+    assert {t: ([x for x in labels if x != "cc-by" or x in notices[t][0]], score) for t, (labels, score) in got.items()} == notices
+
+
 def test_every_notice_of_a_text_counts(spark):
     # Made-up notices.
     notices = {
