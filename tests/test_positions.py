@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.operators.deliveries import add_offsets
 from kestrel.plans import topics
