@@ -10,6 +10,10 @@ and neighbouring windows mostly share theirs, so one row in about fifteen symbol
    the edge does not branch, and one comparison settles it.
 3. Edges that branch, because their contexts differ between documents, are settled window by window;
    one document stands for all that have the same context.
+
+A few edges may hold much of the table: a line that every page has, or one word over and over. These are counted
+first. Their rows are compared in parts, each a share of the documents, so that no task gets them all. The first
+document of each part then stands for it, and what differs between these is settled window by window as well.
 """
 
 from __future__ import annotations
@@ -23,13 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.llm.storage import stored
-from kestrel.llm.textscan import Chunk, Spans, sliding, text_chunks
+from kestrel.llm.textscan import U64, Chunk, Spans, mix, sliding, text_chunks
 
 # Values and text bounds of a chunk: one value per symbol (a word or a byte).
 Symbols = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
-_EDGE_SCHEMA = "doc_id long, copy int, at int, edge long, context long"
-_WINDOW_SCHEMA = "doc_id long, copy int, at int, window long"
+_COUNT_SCHEMA = "edge long, n long"
+_EDGE_SCHEMA = "part int, doc_id long, copy int, at int, edge long, context long"
+_WINDOW_SCHEMA = "part int, doc_id long, copy int, at int, window long"
 
 
 class _Edges:
@@ -66,7 +71,61 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _edge_rows(symbols: Symbols, length: int, gram: int):
+class _FrequentEdges:
+    """Edges too frequent for one task, and into how many parts of the documents each is split."""
+
+    def __init__(self, parts: dict[int, int]) -> None:
+        self.edges = np.array(sorted(parts), dtype=np.int64)
+        self.parts = np.array([parts[e] for e in sorted(parts)], dtype=np.uint64)
+
+    def part(self, edges: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The part, from 1, of each row of a frequent edge; 0 for all other edges."""
+        if not len(self.edges):
+            return np.zeros(len(edges), dtype=np.int32)
+        nearest = np.minimum(np.searchsorted(self.edges, edges), len(self.edges) - 1)
+        part = mix(ids.astype(np.int64).view(np.uint64)) % self.parts[nearest] + U64(1)
+        return np.where(self.edges[nearest] == edges, part, 0).astype(np.int32)
+
+
+def _edge_counts(symbols: Symbols, length: int, gram: int, keys: int):
+    """Per chunk: its number of edge rows (edge null), and the edges that hold at least 1 in ``keys`` of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                edges = _Edges(*symbols(chunk), length, gram)
+                at = edges.positions()
+                found, counts = np.unique(_signed(edges.hashes[at]), return_counts=True)
+                many = counts * keys >= len(at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None, *found[many].tolist()], pa.int64()), pa.array([len(at), *counts[many].tolist()], pa.int64())],
+                    names=["edge", "n"],
+                )
+
+    return run
+
+
+def _frequent_edges(texts: DataFrame, symbols: Symbols, length: int, gram: int, tasks: int) -> _FrequentEdges:
+    """All edges that hold more than the usual load of one of ``tasks`` tasks, 2 * ``tasks`` at most.
+
+    An edge is counted where it holds 1 in 2 * ``tasks`` of a chunk's rows. What this leaves out of its count is less
+    than that share of all rows, so an edge with twice the share still reaches it.
+    """
+    keys = 2 * tasks
+    counts = (
+        texts.select("text")
+        .mapInArrow(_edge_counts(symbols, length, gram, keys), _COUNT_SCHEMA)
+        .groupBy("edge")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"))
+        .limit(keys + 1)
+        .collect()
+    )
+    total = sum(row.n for row in counts if row.edge is None)
+    return _FrequentEdges({r.edge: -(-r.n * tasks // total) for r in counts if r.edge is not None and r.n * keys >= total})
+
+
+def _edge_rows(symbols: Symbols, length: int, gram: int, frequent: _FrequentEdges):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -78,15 +137,20 @@ def _edge_rows(symbols: Symbols, length: int, gram: int):
                 rows = np.searchsorted(bounds, at, side="right") - 1
                 start, end = edges.contexts(at, rows)
                 context = edges.spans.hash(start, end) + (at - start).astype(np.uint64)
+                edge, owners = edges.hashes[at], ids[chunk.first_row + rows]
+                part = frequent.part(_signed(edge), owners)
+                # Rows of a frequent edge meet only those with the same context, in their part.
+                edge = np.where(part > 0, mix(edge ^ mix(context + part.astype(np.uint64))), edge)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[chunk.first_row + rows]),
+                        pa.array(part),
+                        pa.array(owners),
                         pa.array(copies[chunk.first_row + rows]),
                         pa.array((at - bounds[rows]).astype(np.int32)),
-                        pa.array(_signed(edges.hashes[at])),
+                        pa.array(_signed(edge)),
                         pa.array(_signed(context)),
                     ],
-                    names=["doc_id", "copy", "at", "edge", "context"],
+                    names=["part", "doc_id", "copy", "at", "edge", "context"],
                 )
 
     return run
@@ -99,7 +163,7 @@ def mark_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), column.flatten().to_numpy(zero_copy_only=False)
 
 
-def _window_rows(symbols: Symbols, length: int, gram: int):
+def _window_rows(symbols: Symbols, length: int, gram: int, frequent: _FrequentEdges):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("branching").is_valid())
@@ -120,14 +184,16 @@ def _window_rows(symbols: Symbols, length: int, gram: int):
                 starts, wanted = starts[inside], wanted[inside]
                 starts = np.unique(starts[edges.smallest[starts] == wanted])
                 rows = np.searchsorted(bounds, starts, side="right") - 1
+                owners = ids[chunk.first_row + rows]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[chunk.first_row + rows]),
+                        pa.array(frequent.part(_signed(edges.smallest[starts]), owners)),
+                        pa.array(owners),
                         pa.array(copies[chunk.first_row + rows]),
                         pa.array((starts - bounds[rows]).astype(np.int32)),
                         pa.array(_signed(edges.spans.hash(starts, starts + length))),
                     ],
-                    names=["doc_id", "copy", "at", "window"],
+                    names=["part", "doc_id", "copy", "at", "window"],
                 )
 
     return run
@@ -144,16 +210,17 @@ def repeated_stretches(docs: DataFrame, symbols: Symbols, length: int, gram: int
     # Equal ids with different texts stay apart by ``copy``.
     texts = docs.select("doc_id", "text", F.hash("text").alias("copy"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = texts.where("doc_id IS NOT NULL")
+    frequent = _frequent_edges(known, symbols, length, gram, parts)
     edge, context = Window.partitionBy("edge"), Window.partitionBy("edge", "context")
     marks = (
-        texts.where("doc_id IS NOT NULL")
-        .mapInArrow(_edge_rows(symbols, length, gram), _EDGE_SCHEMA)
+        known.mapInArrow(_edge_rows(symbols, length, gram, frequent), _EDGE_SCHEMA)
         .repartition(parts, "edge")
         .withColumn("source", F.min("doc_id").over(context))
         .withColumn("branches", F.min("context").over(edge) < F.max("context").over(edge))
         .withColumn("shared", F.min("doc_id").over(edge) < F.max("doc_id").over(edge))
         .withColumn("repeats", F.col("doc_id") > F.col("source"))
-        .where("repeats OR (shared AND branches)")
+        .where("repeats OR part > 0 OR (shared AND branches)")
         .groupBy("doc_id", "copy")
         .agg(
             F.collect_list(F.when(F.col("repeats"), F.col("at"))).alias("paths"),
@@ -162,12 +229,16 @@ def repeated_stretches(docs: DataFrame, symbols: Symbols, length: int, gram: int
     )
     # Written once: the texts meet these rows twice, and a lost executor must not start the search again.
     marks = stored(marks, "repeats")
-    window = Window.partitionBy("window")
+    smallest_id = lambda *keys: F.min("doc_id").over(Window.partitionBy(*keys))
     hits = (
         texts.join(marks.select("doc_id", "copy", "branching").hint("shuffle_hash"), ["doc_id", "copy"], "left")
-        .mapInArrow(_window_rows(symbols, length, gram), _WINDOW_SCHEMA)
-        .withColumn("source", F.min("doc_id").over(window))
-        .where("doc_id > source")
+        .mapInArrow(_window_rows(symbols, length, gram, frequent), _WINDOW_SCHEMA)
+        .withColumn("repeats", F.col("doc_id") > smallest_id("window", "part"))
+        .where("repeats OR part > 0")
+        # The first documents of the parts meet again; rows that are settled stay spread.
+        .withColumn("settled", F.when(F.col("repeats"), F.xxhash64("doc_id", "at")))
+        .withColumn("source", smallest_id("window", "settled"))
+        .where("repeats OR doc_id > source")
         .groupBy("doc_id", "copy")
         .agg(F.collect_list("at").alias("windows"))
     )
