@@ -118,21 +118,37 @@ def from_start_offsets(records: DataFrame, starts: Mapping[int, int]) -> DataFra
     return records.filter(reduce(lambda a, b: a | b, known, ~partition.isin([int(p) for p in starts])))
 
 
-def consumer_lag(records: DataFrame, saved: DataFrame) -> DataFrame:
-    """For each saved position: the partition's end offset, the lag and the distinct records still to read."""
-    saved_rows = saved.select("group_id", "topic", "partition", F.col("offset").alias("saved_offset"))
-    ends = records.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("end_offset"))
-    pending = (
-        records.select("topic", "partition", "offset")
-        .distinct()
-        .join(saved_rows, ["topic", "partition"], "inner")
+def consumer_lag(records: DataFrame, saved: DataFrame, block: int = 10_000) -> DataFrame:
+    """For each saved position: the partition's end offset, the lag and the distinct records still to read.
+
+    Records are counted once per ``block`` of offsets, whatever the number of consumer groups. A position adds up the
+    blocks after its own; only records of its own block are compared with it one by one. A position without an offset
+    has nothing to read.
+    """
+    place = ["topic", "partition", "block"]
+    block_of = lambda offset: F.coalesce(F.floor(F.col(offset) / F.lit(block)), F.lit(0)).alias("block")
+    saved_rows = saved.select("group_id", "topic", "partition", F.col("offset").alias("saved_offset"), block_of("offset"))
+    offsets = records.select("topic", "partition", "offset", block_of("offset")).distinct()
+    counts = offsets.groupBy(*place).agg(F.count("*").alias("records"), F.max("offset").alias("last"))
+    # Positions join the running total as places without records, since their own block may be empty.
+    places = counts.unionByName(saved_rows.select(*place).distinct(), allowMissingColumns=True)
+    partition = Window.partitionBy("topic", "partition")
+    later = partition.orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = (
+        places.withColumn("later", F.coalesce(F.sum("records").over(later), F.lit(0)))
+        .withColumn("end_offset", F.max("last").over(partition) + F.lit(1))
+        .filter(F.col("records").isNull())
+        .select(*place, "later", "end_offset")
+    )
+    within = (
+        offsets.join(saved_rows.distinct(), place)
         .filter(F.col("offset") >= F.col("saved_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count("*").alias("pending_records"))
+        .groupBy("group_id", "topic", "partition", "saved_offset")
+        .agg(F.count("*").alias("within"))
     )
     return (
-        saved_rows.join(ends, ["topic", "partition"], "left")
-        .join(pending, ["group_id", "topic", "partition"], "left")
+        saved_rows.join(totals, place, "left")
+        .join(within, ["group_id", "topic", "partition", "saved_offset"], "left")
         .select(
             "group_id",
             "topic",
@@ -140,7 +156,9 @@ def consumer_lag(records: DataFrame, saved: DataFrame) -> DataFrame:
             "saved_offset",
             "end_offset",
             (F.col("end_offset") - F.col("saved_offset")).alias("lag"),
-            F.coalesce("pending_records", F.lit(0)).cast("bigint").alias("pending_records"),
+            F.coalesce(F.when(F.col("saved_offset").isNotNull(), F.col("later") + F.coalesce("within", F.lit(0))), F.lit(0))
+            .cast("bigint")
+            .alias("pending_records"),
         )
     )
 

@@ -2,21 +2,23 @@
 
 The source watches a folder (any filesystem pyarrow can open: local, HDFS, S3...)
 for files that match a pattern, and looks one level into matching folders. Its offset
-names the files seen so far, so files may land in any order, share a modification
-time or be removed once they are read. Each micro-batch reads its new files in
+names the files changed within ``maxFileAge`` of the newest one, so these may land in any
+order, share a modification time or be removed once they are read; all older files count as
+read. The offset thus stays as long as that time's files, however many came before. Each micro-batch reads its new files in
 parallel on the executors, a whole text file or one row group of a Parquet file per
 input partition. A read that fails with an I/O error reconnects with exponential
 backoff and resumes after the rows it already produced, so a flaky upstream neither
 loses nor repeats lines.
 
 Files must be complete when they appear (write elsewhere, then move into the folder).
-The query checkpoint records the names, so a restarted query continues where it
-stopped; move read files away now and then to keep the list short.
+The query checkpoint records the offset, so a restarted query continues where it stopped.
+A first run reads files of any age; later, a file that lands with a modification time older
+than ``maxFileAge`` before the newest file is left out.
 
 Options: ``path`` (folder), ``pattern`` (file-name glob, default ``*``),
 ``format`` ('text' or 'parquet'), ``column`` (the Parquet column holding the
-lines, default ``value``), ``retries`` (default 5), ``retryDelay`` (seconds,
-default 0.5).
+lines, default ``value``), ``maxFileAge`` (days, default 7), ``retries`` (default 5),
+``retryDelay`` (seconds, default 0.5).
 """
 
 from __future__ import annotations
@@ -99,10 +101,12 @@ class LineFeedReader(DataSourceStreamReader):
         self.pattern = options.get("pattern", "*")
         self.format = options.get("format", "text")
         self.column = options.get("column", "value")
+        self.keep_ns = int(float(options.get("maxFileAge", "7")) * 86400e9)
         self.retries = int(options.get("retries", "5"))
         self.delay = float(options.get("retryDelay", "0.5"))
 
-    def _files(self) -> list[str]:
+    def _files(self) -> dict[str, int]:
+        """Files in the folder, with their modification times in nanoseconds."""
         from pyarrow import fs
 
         filesystem, root = _filesystem(self.path)
@@ -113,8 +117,8 @@ class LineFeedReader(DataSourceStreamReader):
 
         matching = [i for i in listed(root) if fnmatch.fnmatch(i.base_name, self.pattern)]
         inside = [i for folder in matching if folder.type == fs.FileType.Directory for i in listed(folder.path)]
-        paths = sorted(i.path for i in [*matching, *inside] if i.type == fs.FileType.File)
-        return [self.path + path[len(root) :] for path in paths]
+        files = [i for i in [*matching, *inside] if i.type == fs.FileType.File]
+        return {self.path + i.path[len(root) :]: i.mtime_ns or 0 for i in files}
 
     def _chunks(self, path: str) -> list[LineChunk]:
         if self.format != "parquet":
@@ -125,14 +129,20 @@ class LineFeedReader(DataSourceStreamReader):
         return [LineChunk(path, g) for g in range(pq.ParquetFile(local, filesystem=filesystem).num_row_groups)]
 
     def initialOffset(self) -> dict:
-        return {"files": []}
+        return {"since": 0, "files": {}}
 
     def latestOffset(self) -> dict:
-        return {"files": self._files()}
+        files = self._files()
+        since = max(0, max(files.values(), default=0) - self.keep_ns)
+        return {"since": since, "files": {path: at for path, at in sorted(files.items()) if at >= since}}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        read = set(start["files"])
-        return [chunk for path in end["files"] if path not in read for chunk in self._chunks(path)]
+        files = dict(end["files"])
+        if start["since"] < end["since"]:
+            # The end names recent files only; those between the two times are still in the folder.
+            files.update((path, at) for path, at in self._files().items() if at < end["since"])
+        new = sorted(path for path, at in files.items() if at >= start["since"] and path not in start["files"])
+        return [chunk for path in new for chunk in self._chunks(path)]
 
     def read(self, partition: LineChunk) -> Iterator:
         column = self.column

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators.topics import decode_records, distinct_records, format_messages, relay_lag_per_batch
-from kestrel.sources.linefeed import _with_reconnect
+from kestrel.operators.topics import consumer_lag, decode_records, distinct_records, format_messages, relay_lag_per_batch
+from kestrel.sources.linefeed import LineFeedReader, _with_reconnect
 from kestrel.sources.streams import line_stream, topic_stream
 from kestrel.sources.tables import RELAY_BATCHES_SCHEMA, TOPIC_RECORD_SCHEMA, WORD_LINES_SCHEMA
 from kestrel.streaming import lines as line_jobs
@@ -324,3 +325,49 @@ def test_transports_that_need_outside_services_are_declared_lazily(spark):
         assert "spark-sql-kafka" in str(error)
     else:
         assert records.isStreaming
+
+
+def test_linefeed_offset_names_recent_files_only(scratch):
+    def land_file(name: str, day: float) -> None:
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(name)
+        os.utime(f"{scratch}/{name}", (day * 86400, day * 86400))
+
+    reader = LineFeedReader({"path": scratch, "maxFileAge": "2"})
+    names = lambda start, end: [os.path.basename(chunk.path) for chunk in reader.partitions(start, end)]
+    land_file("a", 100)
+    land_file("b", 109.5)
+    land_file("c", 110)
+    first = reader.latestOffset()
+    assert names(reader.initialOffset(), first) == ["a", "b", "c"]
+    assert [os.path.basename(path) for path in first["files"]] == ["b", "c"]
+    # A late file within the time is read, one from before it is not, and a long pause loses none.
+    land_file("d", 109)
+    land_file("old", 101)
+    second = reader.latestOffset()
+    assert names(first, second) == ["d"]
+    land_file("e", 111)
+    land_file("f", 150)
+    third = reader.latestOffset()
+    assert names(second, third) == ["e", "f"] and len(third["files"]) == 1
+    # The newest file may be moved away once it is read.
+    os.rename(f"{scratch}/f", f"{scratch}/.f")
+    assert names(third, reader.latestOffset()) == []
+
+
+def test_consumer_lag_adds_up_blocks(spark):
+    rng = random.Random(3)
+    offsets = [(rng.choice("tu"), rng.randrange(2), rng.randrange(60) * rng.choice([1, 3])) for _ in range(150)]
+    saved = [(f"g{i}", rng.choice("tuv"), rng.randrange(3), rng.randrange(200)) for i in range(60)]
+    saved = list({row[:3]: row for row in saved}.values())
+    saved += [saved[0], ("none", "t", 0, None)]  # a repeated row, and a position without an offset
+    records = spark.createDataFrame(offsets, "topic string, partition int, offset long")
+    positions = spark.createDataFrame(saved, "group_id string, topic string, partition int, offset long")
+    want = []
+    for group, topic, partition, at in saved:
+        held = {o for t, p, o in offsets if (t, p) == (topic, partition)}
+        end = max(held) + 1 if held else None
+        known = held and at is not None
+        want.append((group, topic, partition, at, end, end - at if known else None, sum(o >= at for o in held) if known else 0))
+    for block in (1, 7, 10_000):
+        assert sorted((tuple(r) for r in consumer_lag(records, positions, block).collect()), key=repr) == sorted(want, key=repr)
