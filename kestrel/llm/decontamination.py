@@ -7,7 +7,9 @@ array lookup of short word groups first skips the texts' parts that no item can
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,67 +20,95 @@ from pyspark.sql import types as T
 from kestrel.llm.storage import read_table, stored
 from kestrel.llm.textscan import NOT_ALPHANUMERIC, Chunk, Spans, find_words, text_chunks, word_values
 
-# Characters of benchmark text that go into one automaton; larger benchmarks take several passes.
-_BLOCK_CHARS = 20_000_000
+# Characters of benchmark text that go into one automaton; larger benchmarks take several passes. At about 120 bytes
+# a word (measured) an automaton of usual text takes some 200 MB, and one of single letters 600 MB.
+_BLOCK_CHARS = 10_000_000
 
 
 class SuffixAutomaton:
     """All runs of words of the items, with the items that each window of them comes from.
 
-    ``items`` holds (number of the item, its words as integers). An item of fewer than ``window`` words is a
-    window as a whole.
+    ``items`` holds the words of each item as numbers from 0. An item of fewer than ``window`` words is a window as
+    a whole. Most states have one way on and one item, so these stand in arrays; only further ones take a dict or set.
     """
 
-    def __init__(self, items: list[tuple[int, list[int]]], window: int) -> None:
+    def __init__(self, items: list[np.ndarray], window: int) -> None:
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        for _, words in items:
+        self.word, self.after = array("i", [-1]), array("i", [0])
+        self.branches: dict[int, dict[int, int]] = {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        for words in items:
             last = 0
-            for word in words:
+            for word in words.tolist():
                 last = self._extend(last, word)
-        # Items by state, and whole short items (length, item) by state.
-        self.items: list[set[int]] = [set() for _ in self.next]
-        self.short: list[list[tuple[int, int]]] = [[] for _ in self.next]
-        for item, words in items:
+        self.item = array("i", [-1]) * len(self.link)
+        self.more_items: dict[int, set[int]] = {}
+        # Whole short items (length, item) by state.
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(items):
             state = 0
-            for word in words:
-                state = self.next[state][word]
-                above = state
-                while above > 0 and item not in self.items[above]:
-                    self.items[above].add(item)
-                    above = self.link[above]
+            for i, word in enumerate(words.tolist(), 1):
+                state = self._next(state, word)
+                if i >= window:
+                    self._add_item(self._holding(state, window), item)
             if 0 < len(words) < window:
-                self.short[self._holding(state, len(words))].append((len(words), item))
+                self.short.setdefault(self._holding(state, len(words)), []).append((len(words), item))
         # The nearest state with short items on each state's way to the root.
-        self.short_above = [0] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.short_above[state] = state if self.short[state] else self.short_above[self.link[state]]
-
-    def _new(self, length: int, link: int, following: dict[int, int]) -> int:
-        self.next.append(following)
+        self.short_above = array("i", [0]) * len(self.link)
+        if self.short:
+            for state in np.argsort(np.frombuffer(self.length, dtype=np.int32), kind="stable")[1:].tolist():
+                self.short_above[state] = state if state in self.short else self.short_above[self.link[state]]
+
+    def _add_item(self, state: int, item: int) -> None:
+        if self.item[state] < 0:
+            self.item[state] = item
+        elif self.item[state] != item:
+            self.more_items.setdefault(state, {self.item[state]}).add(item)
+
+    def _items(self, state: int) -> Iterable[int]:
+        return self.more_items.get(state) or (self.item[state],)
+
+    def _next(self, state: int, word: int) -> int:
+        """The state after ``word``, or -1."""
+        if self.word[state] == word:
+            return self.after[state]
+        branches = self.branches.get(state)
+        return branches.get(word, -1) if branches else -1
+
+    def _lead(self, state: int, word: int, after: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.after[state] = word, after
+        else:
+            self.branches.setdefault(state, {})[word] = after
+
+    def _new(self, length: int, link: int) -> int:
+        self.word.append(-1)
+        self.after.append(0)
         self.link.append(link)
         self.length.append(length)
-        return len(self.next) - 1
+        return len(self.link) - 1
 
     def _split(self, before: int, word: int) -> int:
         """The state for ``before`` and then ``word``, which must not stand for anything longer."""
-        after = self.next[before][word]
+        after = self._next(before, word)
         if self.length[after] == self.length[before] + 1:
             return after
-        copy = self._new(self.length[before] + 1, self.link[after], dict(self.next[after]))
+        copy = self._new(self.length[before] + 1, self.link[after])
+        self.word[copy], self.after[copy] = self.word[after], self.after[after]
+        if after in self.branches:
+            self.branches[copy] = dict(self.branches[after])
         self.link[after] = copy
-        while before >= 0 and self.next[before].get(word) == after:
-            self.next[before][word] = copy
+        while before >= 0 and self._next(before, word) == after:
+            self._lead(before, word, copy)
             before = self.link[before]
         return copy
 
     def _extend(self, last: int, word: int) -> int:
-        if word in self.next[last]:
+        if self._next(last, word) >= 0:
             return self._split(last, word)
-        state = self._new(self.length[last] + 1, 0, {})
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = state
+        state = self._new(self.length[last] + 1, 0)
+        while last >= 0 and self._next(last, word) < 0:
+            self._lead(last, word, state)
             last = self.link[last]
         if last >= 0:
             self.link[state] = self._split(last, word)
@@ -90,27 +120,36 @@ class SuffixAutomaton:
             state = self.link[state]
         return state
 
-    def matches(self, words: list[int]) -> Iterator[tuple[int, int, set[int]]]:
+    def matches(self, words: list[int]) -> Iterator[tuple[int, int, Iterable[int]]]:
         """(first word, word after the last, items) of each window that occurs in ``words``."""
         state = matched = 0
         for i, word in enumerate(words):
-            while state and word not in self.next[state]:
+            after = self._next(state, word)
+            while state and after < 0:
                 state = self.link[state]
                 matched = self.length[state]
-            if word not in self.next[state]:
+                after = self._next(state, word)
+            if after < 0:
                 continue
-            state = self.next[state][word]
+            state = after
             matched += 1
             if matched >= self.window:
-                yield i + 1 - self.window, i + 1, self.items[self._holding(state, self.window)]
+                yield i + 1 - self.window, i + 1, self._items(self._holding(state, self.window))
             short = self.short_above[state]
             while short:
                 for length, item in self.short[short]:
                     if length <= matched:
-                        yield i + 1 - length, i + 1, {item}
+                        yield i + 1 - length, i + 1, (item,)
                 short = self.short_above[self.link[short]]
 
 
+@lru_cache(maxsize=1)
+def _automaton(words: bytes, sizes: bytes, window: int) -> SuffixAutomaton:
+    """The automaton of items given as 32-bit word numbers end to end; a worker builds it once for all its tasks."""
+    ends = np.cumsum(np.frombuffer(sizes, dtype=np.int32))[:-1]
+    return SuffixAutomaton(np.split(np.frombuffer(words, dtype=np.int32), ends), window)
+
+
 def _item_words(texts: list[str | None]) -> list[np.ndarray]:
     out: list[np.ndarray] = []
     for chunk in text_chunks(pa.array(texts, pa.string())):
@@ -129,7 +168,10 @@ def _matcher(items: list[tuple[str | None, str | None]], window: int):
     needed = min([window, *sizes])
     known = [Spans(v).windows(group)[: max(0, len(v) - group + 1)] for v in values if len(v)]
     groups = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-    numbered = [(i, v.tolist()) for i, v in enumerate(values)]
+    vocabulary, numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *values]), return_inverse=True)
+    item_words = numbers.astype(np.int32).tobytes()
+    item_sizes = np.array([len(v) for v in values], dtype=np.int32).tobytes()
+    del values, known, numbers
 
     def candidates(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, first word, word after the last) of the runs whose word groups all occur in items."""
@@ -153,7 +195,7 @@ def _matcher(items: list[tuple[str | None, str | None]], window: int):
                 start, row = end, row + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton(numbered, window)
+        automaton = _automaton(item_words, item_sizes, window)
         for batch in batches:
             old_hits, old_items = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
             totals, hits, leaked = [], [], []
@@ -163,7 +205,9 @@ def _matcher(items: list[tuple[str | None, str | None]], window: int):
                 hit = np.zeros(len(values) + 1, dtype=np.int32)
                 found: dict[int, set[str]] = {}
                 for row, start, end in candidates(values, words.bounds):
-                    for first, last, which in automaton.matches(values[start:end].tolist()):
+                    # All words of a candidate stand in items, so each has its number.
+                    run_words = np.searchsorted(vocabulary, values[start:end]).tolist()
+                    for first, last, which in automaton.matches(run_words):
                         hit[start + first] += 1
                         hit[start + last] -= 1
                         found.setdefault(row, set()).update(names[i] for i in which if names[i] is not None)
