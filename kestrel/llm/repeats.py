@@ -32,6 +32,9 @@ from kestrel.llm.textscan import U64, Chunk, Spans, mix, sliding, text_chunks
 # Values and text bounds of a chunk: one value per symbol (a word or a byte).
 Symbols = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
+# An edge is split if it alone brings a task this many times its usual rows; Spark's own skew handling has the same factor.
+_SKEW_FACTOR = 5
+
 _COUNT_SCHEMA = "edge long, n long"
 _EDGE_SCHEMA = "part int, doc_id long, copy int, at int, edge long, context long"
 _WINDOW_SCHEMA = "part int, doc_id long, copy int, at int, window long"
@@ -106,12 +109,12 @@ def _edge_counts(symbols: Symbols, length: int, gram: int, keys: int):
 
 
 def _frequent_edges(texts: DataFrame, symbols: Symbols, length: int, gram: int, tasks: int) -> _FrequentEdges:
-    """All edges that hold more than the usual load of one of ``tasks`` tasks, 2 * ``tasks`` at most.
+    """All edges that hold more than ``_SKEW_FACTOR`` times the usual load of one of ``tasks`` tasks.
 
-    An edge is counted where it holds 1 in 2 * ``tasks`` of a chunk's rows. What this leaves out of its count is less
-    than that share of all rows, so an edge with twice the share still reaches it.
+    An edge is counted where it holds half that share of a chunk's rows, 1 in ``keys``. What this leaves out of its
+    count is less than 1 in ``keys`` of all rows, so it still reaches that share. No more than ``keys`` edges can.
     """
-    keys = 2 * tasks
+    keys = max(1, round(2 * tasks / _SKEW_FACTOR))
     counts = (
         texts.select("text")
         .mapInArrow(_edge_counts(symbols, length, gram, keys), _COUNT_SCHEMA)
@@ -230,18 +233,21 @@ def repeated_stretches(docs: DataFrame, symbols: Symbols, length: int, gram: int
     # Written once: the texts meet these rows twice, and a lost executor must not start the search again.
     marks = stored(marks, "repeats")
     smallest_id = lambda *keys: F.min("doc_id").over(Window.partitionBy(*keys))
-    hits = (
+    windows = (
         texts.join(marks.select("doc_id", "copy", "branching").hint("shuffle_hash"), ["doc_id", "copy"], "left")
         .mapInArrow(_window_rows(symbols, length, gram, frequent), _WINDOW_SCHEMA)
         .withColumn("repeats", F.col("doc_id") > smallest_id("window", "part"))
         .where("repeats OR part > 0")
-        # The first documents of the parts meet again; rows that are settled stay spread.
-        .withColumn("settled", F.when(F.col("repeats"), F.xxhash64("doc_id", "at")))
-        .withColumn("source", smallest_id("window", "settled"))
-        .where("repeats OR doc_id > source")
-        .groupBy("doc_id", "copy")
-        .agg(F.collect_list("at").alias("windows"))
     )
+    if len(frequent.edges):
+        # The first documents of the parts meet again; rows that are settled stay spread.
+        settled = F.when(F.col("repeats"), F.xxhash64("doc_id", "at"))
+        windows = (
+            windows.withColumn("settled", settled)
+            .withColumn("source", smallest_id("window", "settled"))
+            .where("repeats OR doc_id > source")
+        )
+    hits = windows.groupBy("doc_id", "copy").agg(F.collect_list("at").alias("windows"))
     found = marks.select("doc_id", "copy", "paths").join(hits, ["doc_id", "copy"], "full")
     return texts.join(found.hint("shuffle_hash"), ["doc_id", "copy"], "left").drop("copy")
 

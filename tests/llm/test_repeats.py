@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from kestrel.llm import repeats
 from kestrel.llm.repeated_bytes import remove_repeated_bytes, repeated_bytes
 from kestrel.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from kestrel.llm.textscan import Spans, byte_values, text_chunks
@@ -73,8 +74,9 @@ def test_passages_match_brute_force(spark, length, gram):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("length,gram", [(50, 20), (12, 4)])
-def test_bytes_match_brute_force(spark, length, gram):
+@pytest.mark.parametrize("length,gram,skew", [(50, 20, 5), (12, 4, 5), (12, 4, 0.5)])
+def test_bytes_match_brute_force(spark, monkeypatch, length, gram, skew):
+    monkeypatch.setattr(repeats, "_SKEW_FACTOR", skew)  # 0.5 splits many edges
     rows = odd_rows()
     docs = spark.createDataFrame([(i, t, "s", "e", "c") for i, t in rows], SCHEMA).repartition(5)
     got = [(*r[:4], bytes(r.kept)) for r in remove_repeated_bytes(docs, length=length, edge_bytes=gram).collect()]
