@@ -26,6 +26,8 @@ from kestrel.llm.textscan import U64, Spans, find_words, mix, text_chunks, word_
 _RANGE = 1.4
 # At most about this many sets are compared with as many others in one task.
 _BLOCK = 2000
+# About so many cells of a matrix are filled in or compared at a time.
+_CELLS = 1 << 21
 # So many times a set is cut anew before its empty parts count as well.
 _CUTTINGS = 6
 
@@ -169,6 +171,30 @@ def _member_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         yield rows.filter(pa.array([_identity(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_()))
 
 
+def _similar(rows: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets are similar, as a square matrix of booleans.
+
+    ``rows`` and ``tokens`` say which set has which token, in order of tokens. Products and comparisons are made for a
+    strip of sets at a time, so that beside the counts of shared tokens only small matrices are in memory.
+    """
+    n, n_tokens = len(sizes), int(tokens[-1]) + 1 if len(tokens) else 0
+    shared = np.zeros((n, n), dtype=np.float32)  # from the diagonal to the right
+    linked = np.zeros((n, n), dtype=bool)
+    width, height = max(1, _CELLS // max(1, n)), max(1, _CELLS // 2 // max(1, n))
+    for first in range(0, n_tokens, width):
+        low, high = np.searchsorted(tokens, [first, first + width])
+        matrix = np.zeros((n, min(width, n_tokens - first)), dtype=np.float32)
+        matrix[rows[low:high], tokens[low:high] - first] = 1
+        for top in range(0, n, height):
+            shared[top : top + height, top:] += matrix[top : top + height] @ matrix[top:].T
+    for top in range(0, n, height):
+        common = shared[top : top + height, top:].astype(np.int64)
+        strip = 100 * common >= percent * (sizes[top : top + height, None] + sizes[None, top:] - common)
+        linked[top : top + height, top:] = strip
+        linked[top:, top : top + height] = strip.T
+    return linked
+
+
 def _linked_rows(table: pa.Table, percent: int) -> pa.Table:
     """Links among the sets of an opened group, as stars: each set and the smallest set it is connected with."""
     table = table.combine_chunks()
@@ -187,14 +213,7 @@ def _linked_rows(table: pa.Table, percent: int) -> pa.Table:
     by_token = np.argsort(tokens, kind="stable")
     rows, tokens = rows[by_token], tokens[by_token]
     label = np.arange(len(ids))
-    shared = np.zeros((len(ids), len(ids)), dtype=np.float32)
-    width = max(1, (8 << 20) // max(1, len(ids)))  # columns of the matrix that are filled in at a time
-    for first in range(0, int(tokens[-1]) + 1 if len(tokens) else 0, width):
-        low, high = np.searchsorted(tokens, [first, first + width])
-        matrix = np.zeros((len(ids), min(width, int(tokens[-1]) + 1 - first)), dtype=np.float32)
-        matrix[rows[low:high], tokens[low:high] - first] = 1
-        shared += matrix @ matrix.T
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    linked = _similar(rows, tokens, sizes, percent)
     while True:
         lower = np.array([label[row].min() if row.any() else i for i, row in enumerate(linked)])
         lower = np.minimum(label, lower)

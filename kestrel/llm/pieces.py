@@ -127,14 +127,17 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator
     table, known = _worker_table(model_file)
     space, none = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
     for batch in batches:
-        texts = pc.replace_substring(batch.column("text").cast(pa.large_string()).fill_null(""), _SPACE, " ")
-        texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
-        for chunk in text_chunks(texts, _STRETCH):
-            words, bounds = _words(chunk)
-            ids = _encode_words(table, known, words.dictionary.to_pylist()).take(words.indices)
-            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])[bounds]
-            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
-            yield pa.RecordBatch.from_arrays([batch.column("row").slice(chunk.first_row, len(pieces)), pieces], names=["row", "pieces"])
+        for stretch in text_chunks(batch.column("text"), _STRETCH):
+            # Only the texts of one stretch are copied at a time.
+            part = batch.slice(stretch.first_row, len(stretch.bounds) - 1)
+            texts = pc.replace_substring(part.column("text").cast(pa.large_string()).fill_null(""), _SPACE, " ")
+            texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
+            for chunk in text_chunks(texts, max(1, texts.nbytes)):
+                words, bounds = _words(chunk)
+                ids = _encode_words(table, known, words.dictionary.to_pylist()).take(words.indices)
+                ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])[bounds]
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
+                yield pa.RecordBatch.from_arrays([part.column("row").slice(chunk.first_row, len(pieces)), pieces], names=["row", "pieces"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:

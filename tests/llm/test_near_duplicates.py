@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import near_duplicates
@@ -146,3 +149,21 @@ def test_query_over_the_documents(spark):
     folder = data_dir("sf0.001")
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text").collect()]
     assert sorted(tuple(r) for r in near_duplicate_groups(spark, folder).collect()) == sorted(brute_force(rows, 3, 90))
+
+
+def test_large_groups_are_compared_in_little_memory():
+    rng = np.random.default_rng(5)
+    n, sets, links = 3000, [], set()
+    for first in range(0, n, 2):
+        own, missing = rng.choice(1500, 40, replace=False), int(rng.integers(16))
+        sets += [own.tolist(), own[missing:].tolist()]
+        if 100 * (40 - missing) >= 80 * 40:
+            links.add((first + 1, first))
+    table = pa.table({"set_id": pa.array(range(n)), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    found = near_duplicates._linked_rows(table, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(zip(found["a"].to_pylist(), found["b"].to_pylist())) == links
+    # Four bytes for each count and one for each answer, and what a strip takes.
+    assert peak < 5 * n * n + (64 << 20)
